@@ -1,0 +1,37 @@
+"""Every job with a DuckDB statement returns the same rows as DuckDB."""
+
+import os
+
+import pytest
+
+import compare
+from sonarch.plans import catalog_jobs, ingest_jobs, model_jobs, reference_sql, reference_sql_names, stream_jobs, vector_jobs
+
+MODULES = [catalog_jobs, ingest_jobs, vector_jobs, stream_jobs, model_jobs]
+# Jobs whose result grows with the square of the vectors are compared on the smallest folder.
+QUADRATIC = {"knn_l2_all", "popularity_rerank", "cluster_pair_cosine", "cluster_similarity_export", "silhouette_exact"}
+
+
+def job(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_duckdb(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.001" if name in QUADRATIC else "sf0.01")
+    df = job(name)(spark, folder)
+    compare.assert_same(df, compare.duck(folder), reference_sql(name))
+
+
+ODD = ["flatten_playlist", "chart_diff_all_snapshots", "chart_diff_chart_labels", "ingest_track_details",
+       "track_store_merge", "failed_lookup_ids", "unknown_lookup_ids", "unparseable_documents", "dedupe_by_features",
+       "catalog_describe", "vector_table_build", "cosine_top_in_cluster", "knn_l2_seed", "latest_charts"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_matches_duckdb_on_odd_rows(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    compare.assert_same(job(name)(spark, folder), compare.duck(folder), reference_sql(name))
