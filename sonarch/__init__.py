@@ -10,3 +10,20 @@ DataFrame, MLlib or Structured Streaming plan.
 
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Functions of this package run inside Python workers (Arrow kernels,
+    # training shards).  Pickling them by value means the workers do not need
+    # the package on their path.
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, AttributeError, ValueError):
+        pass
+
+
+_ship_by_value()

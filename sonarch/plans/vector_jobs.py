@@ -139,3 +139,8 @@ def similar_tracks_with_details(spark: SparkSession, data_dir: str, k: int = 10)
         "query_id", "query_track_id", "rank", "neighbor_id", "neighbor_track_id", "neighbor_track_name",
         "neighbor_artist_name", "cosine",
     )
+
+
+def vector_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored vectors set aside, with the reason: null, length or not finite."""
+    return vec.invalid_vectors(read_vectors(spark, data_dir))
