@@ -206,7 +206,9 @@ def train(
     data = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols])
     n = data.count()
     shards = max(1, math.ceil(n / shard_rows))
-    data = data.withColumn("_shard", F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(shards))).persist()
+    # Partition by shard once; every epoch's groupBy then reuses the cached partitioning.
+    data = data.withColumn("_shard", F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(shards)))
+    data = data.repartition(shards, "_shard").persist()
     weights = {b.name: b.net.init(seed + i) for i, b in enumerate(blocks)}
     history = []
     try:

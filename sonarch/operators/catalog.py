@@ -29,11 +29,54 @@ def quarantined_lines(catalog: DataFrame) -> DataFrame:
     return catalog.filter(_any_null(FEATURE_INPUTS)).withColumn("null_columns", names)
 
 
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict:
+    """Exact quantiles by linear interpolation at position p (n - 1) of the sorted values.
+
+    The columns are unpivoted to ``(column, value)`` rows and range-sorted
+    once across the cluster; only the rows at the wanted ranks (at most two
+    per column and probability) come back.  Returns ``{column: [q...]}``.
+    """
+    import math
+
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)])).alias("_e")
+    ).select("_e._c", "_e._v").filter(F.col("_v").isNotNull())
+    offsets, wanted, total = {}, set(), 0
+    for i, c in enumerate(columns):
+        offsets[i] = total
+        n = counts[c]
+        for p in probs:
+            if n:
+                pos = p * (n - 1)
+                wanted.update({total + math.floor(pos), total + math.ceil(pos)})
+        total += n
+    if not wanted:
+        return {c: [None] * len(probs) for c in columns}
+    ranked = with_ordinal(long, ["_c", "_v"], "_g")
+    picked = {r["_g"]: r["_v"] for r in ranked.filter(F.col("_g").isin(sorted(wanted))).select("_g", "_v").collect()}
+    out = {}
+    for i, c in enumerate(columns):
+        n = counts[c]
+        vals = []
+        for p in probs:
+            if not n:
+                vals.append(None)
+                continue
+            pos = p * (n - 1)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            a, b = picked[offsets[i] + lo], picked[offsets[i] + hi]
+            vals.append(a + (b - a) * (pos - lo))
+        out[c] = vals
+    return out
+
+
 def describe_numeric(catalog: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
     """count, mean, sample deviation, min, interpolated quartiles and max per column.
 
-    All columns are summarised in one aggregation pass (partial aggregation
-    on every task), then unpivoted to one row per column.
+    Moments come from one aggregation pass (partial aggregation on every
+    task); the quartiles from one distributed sort (``exact_quantiles``), so
+    no task ever holds a whole column.
     """
     aggs = []
     for c in columns:
@@ -43,9 +86,9 @@ def describe_numeric(catalog: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
         ]
+    quart = exact_quantiles(catalog, columns, [0.25, 0.5, 0.75])
     wide = catalog.agg(*aggs)
     rows = F.array(
         *[
@@ -55,9 +98,9 @@ def describe_numeric(catalog: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -
                 F.col(f"{c}__mean").alias("mean"),
                 F.when(F.col(f"{c}__n") >= 2, F.col(f"{c}__std")).alias("std"),
                 F.col(f"{c}__min").alias("min"),
-                F.get(F.col(f"{c}__q"), 0).alias("q25"),
-                F.get(F.col(f"{c}__q"), 1).alias("q50"),
-                F.get(F.col(f"{c}__q"), 2).alias("q75"),
+                F.lit(quart[c][0]).cast("double").alias("q25"),
+                F.lit(quart[c][1]).cast("double").alias("q50"),
+                F.lit(quart[c][2]).cast("double").alias("q75"),
                 F.col(f"{c}__max").alias("max"),
             )
             for c in columns

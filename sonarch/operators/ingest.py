@@ -59,11 +59,15 @@ def playlist_rows(docs: DataFrame) -> DataFrame:
 
 
 def successful_responses(lookups: DataFrame, endpoint: str | None = None) -> DataFrame:
-    """Distinct responses with status 200 and a valid JSON body (optionally of one endpoint)."""
-    df = landed_once(lookups, "response_id").filter(F.col("status") == 200)
+    """Distinct responses with status 200 and a valid JSON body (optionally of one endpoint).
+
+    Copies of a landing are identical, so the status and endpoint filters run
+    before the de-duplication and reach the Parquet scan.
+    """
+    df = lookups.filter(F.col("status") == 200)
     if endpoint is not None:
         df = df.filter(F.col("endpoint") == endpoint)
-    return with_valid_body(df)
+    return with_valid_body(landed_once(df, "response_id"))
 
 
 def _entries(lookups: DataFrame, endpoint: str, schema) -> DataFrame:

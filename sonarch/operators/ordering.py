@@ -2,20 +2,61 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sonarch.session import work_dir
 
+NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
+
+
+ROWS_PER_BUCKET = 1_000_000
+
 
 def with_ordinal(df: DataFrame, order_cols: list[str], out_col: str = "ordinal", start: int = 0) -> DataFrame:
     """Number rows ``start .. start + n - 1`` by ``order_cols`` (ascending, unique).
 
-    A global ``row_number()`` would pull every row into one task.  Instead the
-    rows are range-partitioned and sorted, each row's position inside its
-    partition comes from ``monotonically_increasing_id``, and the partition
-    offsets come from a tiny per-partition count.  The sorted rows are
-    checkpointed so that both uses see the same partitioning.
+    A global ``row_number()`` would pull every row into one task.  A single
+    numeric key is cut into buckets at approximate quantiles; other keys are
+    range-partitioned and checkpointed.
+    """
+    if len(order_cols) == 1 and isinstance(df.schema[order_cols[0]].dataType, NUMERIC_TYPES):
+        return _ordinal_by_buckets(df, order_cols[0], out_col, start)
+    return _ordinal_by_range_partitions(df, order_cols, out_col, start)
+
+
+def _ordinal_by_buckets(df: DataFrame, col: str, out_col: str, start: int) -> DataFrame:
+    """Buckets bounded by approximate quantiles (fixed values once computed), a
+    ``row_number`` within each bucket, and bucket offsets from a tiny count table.
+    """
+    n = df.count()
+    buckets = max(1, -(-n // ROWS_PER_BUCKET))
+    if buckets == 1:
+        bucketed = df.withColumn("_bk", F.lit(0.0))
+    else:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = sorted(set(df.approxQuantile(col, probs, 1.0 / (4 * buckets))))
+        splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bk").transform(
+            df.withColumn("_key", F.col(col).cast("double"))
+        ).drop("_key")
+    counts = bucketed.groupBy("_bk").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bk", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy("_bk").orderBy(col))
+    return (
+        bucketed.join(F.broadcast(offsets), "_bk")
+        .withColumn(out_col, (F.col("_offset") + rank - 1 + F.lit(start)).cast("bigint"))
+        .drop("_bk", "_offset")
+    )
+
+
+def _ordinal_by_range_partitions(df: DataFrame, order_cols: list[str], out_col: str, start: int) -> DataFrame:
+    """Range-partitioned sort; each row's position inside its partition comes from
+    ``monotonically_increasing_id`` and partition offsets from a tiny count.
+    The sorted rows are checkpointed so that both uses see the same partitioning.
     """
     work_dir(df.sparkSession)
     sorted_df = (

@@ -57,26 +57,35 @@ def cluster_pairs(valid: DataFrame, dim: int = DIM, block: int = 2048) -> DataFr
     The equi-join on cluster alone would give one task per cluster.  Each
     cluster is split into ``ceil(size / block)`` hash blocks and the join runs
     on ``(cluster, left block, right block)``, so every task meets at most
-    ``block x block`` pairs.
+    about ``block x block`` pairs.  Components travel as scalar columns and
+    norms are computed once per vector, so the cosine of a pair is flat
+    arithmetic inside whole-stage code generation.
     """
     sizes = valid.groupBy("cluster").agg(F.count(F.lit(1)).alias("_s"))
     v = valid.join(sizes, "cluster").withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_s") / block)).cast("int"))
     v = v.withColumn("_b", F.pmod(F.xxhash64("vec_id", F.lit(7)), F.col("_nb")).cast("int"))
+    comps = [F.get(F.col("embedding"), i).cast("double") for i in range(dim)]
     left = v.select(
         F.col("vec_id").alias("id"), "cluster", F.col("_b").alias("lb"),
         F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("rb"),
-        F.col("embedding").alias("e1"), F.col("norm").alias("n1"),
+        F.col("norm").alias("n1"), *[c.alias(f"a{i}") for i, c in enumerate(comps)],
     )
     right = v.select(
         F.col("vec_id").alias("other_id"), "cluster",
         F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("lb"), F.col("_b").alias("rb"),
-        F.col("embedding").alias("e2"), F.col("norm").alias("n2"),
-    )
-    pairs = left.join(right, ["cluster", "lb", "rb"])
-    return pairs.select(
-        "id", "other_id", F.col("cluster").alias("cluster_id"),
-        _cosine_expr(F.col("e1"), F.col("e2"), F.col("n1"), F.col("n2"), dim).alias("cosine_similarity"),
+        F.col("norm").alias("n2"), *[c.alias(f"b{i}") for i, c in enumerate(comps)],
     )
+    # Every join key repeats about ``block`` times on both sides; a sort-merge
+    # join streams those groups, where a broadcast hash join would walk long
+    # chains of equal keys for every probe.
+    pairs = left.join(right.hint("merge"), ["cluster", "lb", "rb"])
+    dot = None
+    for i in range(dim):
+        p = F.col(f"a{i}") * F.col(f"b{i}")
+        dot = p if dot is None else dot + p
+    denom = F.col("n1") * F.col("n2")
+    cos = F.when(denom == 0, F.lit(0.0)).otherwise(dot / denom)
+    return pairs.select("id", "other_id", F.col("cluster").alias("cluster_id"), cos.alias("cosine_similarity"))
 
 
 def scaled_within_rows(valid: DataFrame) -> DataFrame:

@@ -22,9 +22,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "sonarch") -> SparkSession:
-    """Build (or reuse) a local session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+def local_session(
+    master: str = "local[8]", shuffle_partitions: int = 8, app: str = "sonarch", driver_memory: str = "16g"
+) -> SparkSession:
+    """Build (or reuse) a local session with the recommended settings.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    of the whole job; it only takes effect when the JVM is first started.
+    """
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

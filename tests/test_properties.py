@@ -113,3 +113,13 @@ def test_autoencoder_loss_falls(spark, sf001):
     codes = mj.autoencoder_encode(spark, sf001)
     assert codes.count() == cj.dense_row_ids(spark, sf001).count()
     assert all(len(r.code) == 2 for r in codes.limit(5).collect())
+
+
+def test_ordinal_with_many_buckets(spark, monkeypatch):
+    from sonarch.operators import ordering
+
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 997)
+    df = spark.range(0, 20000).withColumn("src_order", (F.col("id") * 7919) % 100003).dropDuplicates(["src_order"])
+    got = ordering.with_ordinal(df.repartition(5), ["src_order"], "i").collect()
+    expected = list(enumerate(sorted(r.src_order for r in got)))
+    assert sorted((r.i, r.src_order) for r in got) == expected
