@@ -34,17 +34,17 @@ def release_year(release_date) -> Column:
     return F.substring_index(_col(release_date), "-", 1).try_cast("int")
 
 
-def rank_status(new_rank, old_rank, labels: str = "reference") -> Column:
+def rank_status(new_rank, old_rank, labels: str = "rank") -> Column:
     """Movement label of one chart row.
 
-    ``labels='reference'``: new minus old rank above 0 is ``up``, below 0
+    ``labels="rank"``: new minus old rank above 0 is ``up``, below 0
     ``down``, equal ``still``; a missing side is ``new``.
     ``labels='chart'``: a lower (better) new rank is ``up``, a higher one
     ``down``; a row that left (no new rank) is ``out``; an entrant ``new``.
     """
     new, old = _col(new_rank), _col(old_rank)
     diff = new - old
-    if labels == "reference":
+    if labels == "rank":
         return (
             F.when(diff > 0, "up").when(diff < 0, "down").when(diff == 0, "still").otherwise("new")
         )

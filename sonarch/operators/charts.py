@@ -59,7 +59,7 @@ def old_lists(snaps: DataFrame, lists: DataFrame, stored_items: DataFrame) -> Da
     return from_prev.unionByName(from_store)
 
 
-def diff(snaps: DataFrame, lists: DataFrame, olds: DataFrame, labels: str = "reference") -> DataFrame:
+def diff(snaps: DataFrame, lists: DataFrame, olds: DataFrame, labels: str = "rank") -> DataFrame:
     """Label every row of each snapshot against its old list."""
     new = lists.select("snapshot_id", "track_id", F.col("track_rank").alias("new_rank"))
     old = olds.select("snapshot_id", "track_id", "old_rank")
@@ -76,14 +76,14 @@ def diff(snaps: DataFrame, lists: DataFrame, olds: DataFrame, labels: str = "ref
     )
 
 
-def all_snapshot_diffs(docs: DataFrame, chart_store: DataFrame, labels: str = "reference") -> DataFrame:
+def all_snapshot_diffs(docs: DataFrame, chart_store: DataFrame, labels: str = "rank") -> DataFrame:
     snaps = valid_snapshots(docs)
     lists = snapshot_lists(docs)
     olds = old_lists(snaps, lists, stored_chart_items(chart_store))
     return diff(snaps, lists, olds, labels)
 
 
-def first_snapshot_diffs(docs: DataFrame, chart_store: DataFrame, labels: str = "reference") -> DataFrame:
+def first_snapshot_diffs(docs: DataFrame, chart_store: DataFrame, labels: str = "rank") -> DataFrame:
     """Each playlist's first valid snapshot against its stored chart."""
     snaps = valid_snapshots(docs).filter(F.col("prev_snapshot_id").isNull())
     lists = snapshot_lists(docs).join(snaps.select("snapshot_id"), "snapshot_id")
@@ -106,8 +106,8 @@ def new_entries(docs: DataFrame, chart_store: DataFrame) -> DataFrame:
 
 
 def status_counts(docs: DataFrame, chart_store: DataFrame) -> DataFrame:
-    """Counts of up, down, still, new and departed rows per snapshot (reference labels)."""
-    rows = all_snapshot_diffs(docs, chart_store, "reference")
+    """Counts of up, down, still, new and departed rows per snapshot (rank-number labels)."""
+    rows = all_snapshot_diffs(docs, chart_store, "rank")
 
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
@@ -130,7 +130,7 @@ def latest_charts(docs: DataFrame, chart_store: DataFrame) -> DataFrame:
 
     Playlists without a valid snapshot keep their stored items (snapshot_id null).
     """
-    diffs = all_snapshot_diffs(docs, chart_store, "reference")
+    diffs = all_snapshot_diffs(docs, chart_store, "rank")
     snaps = valid_snapshots(docs)
     last = snaps.groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id"))
     latest = diffs.join(last.select("snapshot_id"), "snapshot_id").select(

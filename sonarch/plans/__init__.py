@@ -13,7 +13,7 @@ import os
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql(name: str) -> str | None:
+def sql_statement(name: str) -> str | None:
     """The DuckDB statement of what job ``name`` returns, when one exists."""
     path = os.path.join(_SQL_DIR, f"{name}.sql")
     if not os.path.exists(path):
@@ -22,5 +22,5 @@ def reference_sql(name: str) -> str | None:
         return f.read()
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql"))

@@ -133,7 +133,7 @@ def chart_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_diff_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot against the one landed before it (reference labels)."""
+    """Every snapshot against the one landed before it (rank-number labels)."""
     return charts.all_snapshot_diffs(read_playlist_docs(spark, data_dir), read_chart_store(spark, data_dir))
 
 

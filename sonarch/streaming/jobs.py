@@ -170,7 +170,7 @@ def run_chart_refresh(
             "playlist_id", F.col("snapshot_id").alias("prev_snapshot_id"), "track_id", F.col("track_rank").alias("old_rank")
         ).join(prev, "prev_snapshot_id").drop("prev_snapshot_id")
         olds = inner_olds.unionByName(first_olds.select("playlist_id", "snapshot_id", "track_id", "old_rank"))
-        diffs = charts.diff(snaps, lists, olds, "reference")
+        diffs = charts.diff(snaps, lists, olds, "rank")
         last = snaps.groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id"))
         touched = last.select("playlist_id")
         new_chart = base_chart.join(touched, "playlist_id", "left_anti").unionByName(

@@ -45,8 +45,8 @@ def _labels(spark, labels):
     return {r.track_id: (r.track_rank, r.status) for r in rows}
 
 
-def test_chart_diff_reference_labels(spark):
-    assert _labels(spark, "reference") == {
+def test_chart_diff_rank_labels(spark):
+    assert _labels(spark, "rank") == {
         "A": (2, "up"), "B": (1, "down"), "C": (3, "still"), "D": (None, "new"), "E": (4, "new")}
 
 
@@ -69,7 +69,7 @@ def test_duplicate_track_multiplies_and_null_items_keep_ranks(spark):
     store = spark.createDataFrame([], CHART_STORE)
     rows = charts.all_snapshot_diffs(docs, store).filter("snapshot_id = 2").collect()
     # The old list holds A at ranks 1 and 3: each pairs with the new A at rank 1,
-    # and under reference labels a smaller rank number is "down".
+    # and under rank-number labels a smaller rank number is "down".
     assert sorted(r.status for r in rows) == ["down", "still"]
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 import compare
-from sonarch.plans import catalog_jobs, ingest_jobs, model_jobs, reference_sql, reference_sql_names, stream_jobs, vector_jobs
+from sonarch.plans import catalog_jobs, ingest_jobs, model_jobs, sql_statement, sql_statement_names, stream_jobs, vector_jobs
 
 MODULES = [catalog_jobs, ingest_jobs, vector_jobs, stream_jobs, model_jobs]
 # Jobs whose result grows with the square of the vectors are compared on the smallest folder.
@@ -19,11 +19,11 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", sql_statement_names())
 def test_matches_duckdb(spark, data_root, name):
     folder = os.path.join(data_root, "sf0.001" if name in QUADRATIC else "sf0.01")
     df = job(name)(spark, folder)
-    compare.assert_same(df, compare.duck(folder), reference_sql(name))
+    compare.assert_same(df, compare.duck(folder), sql_statement(name))
 
 
 ODD = ["flatten_playlist", "chart_diff_all_snapshots", "chart_diff_chart_labels", "ingest_track_details",
@@ -34,4 +34,4 @@ ODD = ["flatten_playlist", "chart_diff_all_snapshots", "chart_diff_chart_labels"
 @pytest.mark.parametrize("name", ODD)
 def test_matches_duckdb_on_odd_rows(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
-    compare.assert_same(job(name)(spark, folder), compare.duck(folder), reference_sql(name))
+    compare.assert_same(job(name)(spark, folder), compare.duck(folder), sql_statement(name))

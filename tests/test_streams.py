@@ -6,7 +6,7 @@ import compare
 from pyspark.sql import functions as F
 
 from sonarch.operators import charts
-from sonarch.plans import reference_sql
+from sonarch.plans import sql_statement
 from sonarch.schemas import TRACK_STORE
 from sonarch.sources.tables import read_artist_store, read_chart_store, read_lookups, read_playlist_docs, read_track_store
 from sonarch.streaming import jobs
@@ -48,7 +48,7 @@ def test_chart_refresh_survives_restart(spark, sf001, tmp_dir):
     _stage(spark, parts, landing, 4)
     jobs.run_chart_refresh(spark, landing, store, tracks, out, os.path.join(out, "_ck"), max_files=1)
     got = jobs.read_chart(spark, out)
-    compare.assert_same(got, compare.duck(sf001), reference_sql("chart_refresh_stream"))
+    compare.assert_same(got, compare.duck(sf001), sql_statement("chart_refresh_stream"))
 
 
 def test_playlist_rows_neither_lose_nor_repeat(spark, sf001, tmp_dir):
@@ -61,7 +61,7 @@ def test_playlist_rows_neither_lose_nor_repeat(spark, sf001, tmp_dir):
     jobs.run_playlist_rows(spark, landing, out, os.path.join(out, "_ck"), max_files=1)
     _stage(spark, parts, landing, 3)
     jobs.run_playlist_rows(spark, landing, out, os.path.join(out, "_ck"), max_files=1)
-    compare.assert_same(jobs.read_playlist_rows(spark, out), compare.duck(sf001), reference_sql("playlist_rows_stream"))
+    compare.assert_same(jobs.read_playlist_rows(spark, out), compare.duck(sf001), sql_statement("playlist_rows_stream"))
 
 
 def test_track_lookup_upsert_survives_restart(spark, sf001, tmp_dir):
@@ -74,7 +74,7 @@ def test_track_lookup_upsert_survives_restart(spark, sf001, tmp_dir):
     _stage(spark, parts, landing, 3)
     jobs.run_track_lookup_upsert(spark, landing, store, out, os.path.join(out, "_ck"), max_files=1)
     got = jobs.read_store(spark, out, TRACK_STORE, jobs.TRACK_VERSION)
-    compare.assert_same(got, compare.duck(sf001), reference_sql("track_lookup_stream_upsert"))
+    compare.assert_same(got, compare.duck(sf001), sql_statement("track_lookup_stream_upsert"))
 
 
 def test_artist_lookup_upsert_late_landing_does_not_overwrite(spark, sf001, tmp_dir):
@@ -90,10 +90,10 @@ def test_artist_lookup_upsert_late_landing_does_not_overwrite(spark, sf001, tmp_
     src.write.parquet(clean)
     jobs.run_artist_lookup_upsert(spark, clean, read_artist_store(spark, sf001), out, os.path.join(out, "_ck"), max_files=1)
     got = jobs.read_store(spark, out, jobs.ARTIST_STORE, jobs.ARTIST_VERSION)
-    compare.assert_same(got, compare.duck(sf001), reference_sql("artist_lookup_stream_upsert"))
+    compare.assert_same(got, compare.duck(sf001), sql_statement("artist_lookup_stream_upsert"))
 
 
 def test_diff_of_stream_equals_batch_diff(spark, sf001):
     docs, store = read_playlist_docs(spark, sf001), read_chart_store(spark, sf001)
     a = charts.latest_charts(docs, store)
-    compare.assert_same(a, compare.duck(sf001), reference_sql("latest_charts"))
+    compare.assert_same(a, compare.duck(sf001), sql_statement("latest_charts"))
