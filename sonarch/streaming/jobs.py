@@ -119,6 +119,29 @@ def _merge_latest(base: DataFrame, incoming: DataFrame, key: str, columns: list[
     return best.select(key, *[F.col(f"_w.{c}").alias(c) for c in keep])
 
 
+def _ensure_base(spark: SparkSession, root: str, store: DataFrame, schema: T.StructType) -> None:
+    """Write the store as landed once, as the base the deltas apply to."""
+    if versioned.latest_version(spark, f"{root}/base") is None:
+        versioned.write_version(_with_order(store).select(*schema.fieldNames()), f"{root}/base", 0)
+
+
+def _latest_only(incoming: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Reduce a batch's rows to the latest per key before writing them as a delta."""
+    empty = incoming.limit(0)
+    return _merge_latest(empty, incoming, key, columns)
+
+
+def _resolve(spark: SparkSession, root: str, key: str, columns: list[str], schema: T.StructType) -> DataFrame:
+    """The store: its base and every batch's delta, latest landed row per key winning.
+
+    Deltas are per batch, so a batch costs its own size; the merge runs once
+    at read time and aggregates partially on every task.
+    """
+    base = versioned.read_latest(spark, f"{root}/base", schema)
+    deltas = _read_batches(spark, f"{root}/deltas", schema)
+    return _merge_latest(base, deltas, key, columns).select(*schema.fieldNames())
+
+
 def run_chart_refresh(
     spark: SparkSession,
     source: str,
@@ -130,11 +153,11 @@ def run_chart_refresh(
 ) -> None:
     """Diff every landed snapshot against the chart stored before it and store the result.
 
-    Three versioned tables live below ``out_root``: ``chart`` (the stored
-    chart rows per playlist), ``lists`` (the last snapshot's ranked list per
-    playlist, the old list of the next diff) and ``tracks`` (the tracks
-    store with the snapshot tracks upserted).  Batch n writes version n + 1
-    from version n and its own documents.
+    Below ``out_root`` live ``chart`` (the stored chart rows per playlist)
+    and ``lists`` (the last snapshot's ranked list per playlist, the old list
+    of the next diff), both versioned: batch n writes version n + 1 from
+    version n and its own documents.  ``tracks`` is the tracks store as
+    landed plus one delta of upserted snapshot tracks per batch.
     """
     chart_root, lists_root, tracks_root = f"{out_root}/chart", f"{out_root}/lists", f"{out_root}/tracks"
     stored_items = charts.stored_chart_items(chart_store)
@@ -144,13 +167,12 @@ def run_chart_refresh(
         )
         versioned.write_version(initial, chart_root, 0)
         versioned.write_version(spark.createDataFrame([], LISTS), lists_root, 0)
-        versioned.write_version(_with_order(track_store).select(*TRACK_VERSION.fieldNames()), tracks_root, 0)
+    _ensure_base(spark, tracks_root, track_store, TRACK_VERSION)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         base_chart = versioned.read_latest(spark, chart_root, CHART, before=version)
         base_lists = versioned.read_latest(spark, lists_root, LISTS, before=version)
-        base_tracks = versioned.read_latest(spark, tracks_root, TRACK_VERSION, before=version)
         valid, bad = split_valid(df)
         _write_batch(bad, f"{out_root}/quarantine", batch_id)
         valid = valid.persist()
@@ -184,10 +206,9 @@ def run_chart_refresh(
             *TRACK_COLUMNS, F.col("fetched_at").alias("updated_at"), F.col("fetched_at").alias("_stamp"),
             F.col("snapshot_id").alias("_seq"), F.col("track_rank").alias("_pos"),
         )
-        new_tracks = _merge_latest(base_tracks, incoming, "track_id", TRACK_COLUMNS)
         versioned.write_version(new_chart, chart_root, version)
         versioned.write_version(new_lists, lists_root, version)
-        versioned.write_version(new_tracks.select(*TRACK_VERSION.fieldNames()), tracks_root, version)
+        _write_batch(_latest_only(incoming, "track_id", TRACK_COLUMNS), f"{tracks_root}/deltas", batch_id)
         valid.unpersist()
 
     _run(_source(spark, source, PLAYLIST_DOCS, "snapshot_id", max_files), batch, checkpoint)
@@ -198,7 +219,7 @@ def read_chart(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_refreshed_tracks(spark: SparkSession, out_root: str) -> DataFrame:
-    return versioned.read_latest(spark, f"{out_root}/tracks", TRACK_VERSION).select(*TRACK_STORE.fieldNames())
+    return _resolve(spark, f"{out_root}/tracks", "track_id", TRACK_COLUMNS, TRACK_VERSION).select(*TRACK_STORE.fieldNames())
 
 
 # ---- lookup upserts -----------------------------------------------------------------
@@ -209,12 +230,9 @@ def _run_lookup_upsert(
     rows_fn, key: str, columns: list[str], version_schema: T.StructType, max_files: int | None,
 ) -> None:
     store_root = f"{out_root}/store"
-    if versioned.latest_version(spark, store_root) is None:
-        versioned.write_version(_with_order(store).select(*version_schema.fieldNames()), store_root, 0)
+    _ensure_base(spark, store_root, store, version_schema)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        base = versioned.read_latest(spark, store_root, version_schema, before=version)
         _, bad = split_valid(df)
         _write_batch(bad, f"{out_root}/quarantine", batch_id)
         rows = rows_fn(df).filter(F.col(key).isNotNull())
@@ -222,8 +240,7 @@ def _run_lookup_upsert(
             *columns, F.col("fetched_at").alias("updated_at"), F.col("fetched_at").alias("_stamp"),
             F.col("response_id").alias("_seq"), F.col("position").alias("_pos"),
         )
-        merged = _merge_latest(base, incoming, key, columns)
-        versioned.write_version(merged.select(*version_schema.fieldNames()), store_root, version)
+        _write_batch(_latest_only(incoming, key, columns).select(*version_schema.fieldNames()), f"{store_root}/deltas", batch_id)
 
     _run(_source(spark, source, LOOKUP_RESPONSES, "response_id", max_files), batch, checkpoint)
 
@@ -241,7 +258,9 @@ def run_artist_lookup_upsert(spark, source, artist_store, out_root, checkpoint,
 
 
 def read_store(spark: SparkSession, out_root: str, store_schema: T.StructType, version_schema: T.StructType) -> DataFrame:
-    return versioned.read_latest(spark, f"{out_root}/store", version_schema).select(*store_schema.fieldNames())
+    key = store_schema.fieldNames()[0]
+    columns = [c for c in store_schema.fieldNames() if c != "updated_at"]
+    return _resolve(spark, f"{out_root}/store", key, columns, version_schema).select(*store_schema.fieldNames())
 
 
 __all__ = [

@@ -49,6 +49,8 @@ def test_chart_refresh_survives_restart(spark, sf001, tmp_dir):
     jobs.run_chart_refresh(spark, landing, store, tracks, out, os.path.join(out, "_ck"), max_files=1)
     got = jobs.read_chart(spark, out)
     compare.assert_same(got, compare.duck(sf001), sql_statement("chart_refresh_stream"))
+    tracks = jobs.read_refreshed_tracks(spark, out)
+    compare.assert_same(tracks, compare.duck(sf001), sql_statement("ingest_playlist_tracks"))
 
 
 def test_playlist_rows_neither_lose_nor_repeat(spark, sf001, tmp_dir):
