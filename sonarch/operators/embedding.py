@@ -117,7 +117,7 @@ def _means_by(df: DataFrame, label, vec_col: str, dim: int, k: int, prev_label=N
     return centers, counts, changed
 
 
-def fit_kmeans(df: DataFrame, vec_col: str, k: int, seed: int, max_iter: int = 300) -> np.ndarray:
+def fit_kmeans(df: DataFrame, vec_col: str, k: int, seed: int, max_iter: int = 300, start_iter: int = 30) -> np.ndarray:
     """Centroids of a k-means fixed point on the array column ``vec_col``.
 
     MLlib's k-means (k-means|| start with ``seed``) gives the start.  Lloyd
@@ -131,12 +131,13 @@ def fit_kmeans(df: DataFrame, vec_col: str, k: int, seed: int, max_iter: int = 3
     data = df.select(F.col(vec_col)).persist()
     try:
         dim = len(data.first()[0])
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_v").fit(
+        model = KMeans(k=k, seed=seed, maxIter=start_iter, tol=1e-6, featuresCol="_v").fit(
             data.select(array_to_vector(vec_col).alias("_v"))
         )
         centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
         prev = None
-        for _ in range(max_iter):
+        steps = 0
+        for steps in range(1, max_iter + 1):
             label = nearest_center(vec_col, centers)
             prev_label = nearest_center(vec_col, prev) if prev is not None else None
             means, counts, changed = _means_by(data, label, vec_col, dim, len(centers), prev_label)
@@ -145,6 +146,7 @@ def fit_kmeans(df: DataFrame, vec_col: str, k: int, seed: int, max_iter: int = 3
             empty = counts == 0
             means[empty] = centers[empty]
             prev, centers = centers, means
+        fit_kmeans.last_steps = steps
     finally:
         data.unpersist()
     return centers[np.argsort(centers[:, 0], kind="stable")]

@@ -49,8 +49,12 @@ def dedupe_by_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated lines with unique_id 0..n-1 in file order (all catalog columns kept)."""
-    return cat.dense_row_ids(deduplicated_lines(spark, data_dir))
+    """Deduplicated lines with unique_id 0..n-1 in file order (all catalog columns kept).
+
+    Numbering, year codes and scaling statistics each read these lines, so
+    they are persisted once instead of repeating the de-duplication shuffle.
+    """
+    return cat.dense_row_ids(deduplicated_lines(spark, data_dir).persist())
 
 
 def dense_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:

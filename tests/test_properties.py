@@ -123,3 +123,21 @@ def test_ordinal_with_many_buckets(spark, monkeypatch):
     got = ordering.with_ordinal(df.repartition(5), ["src_order"], "i").collect()
     expected = list(enumerate(sorted(r.src_order for r in got)))
     assert sorted((r.i, r.src_order) for r in got) == expected
+
+
+def test_quartiles_approx_rank_bound(spark, sf001):
+    from sonarch.operators.catalog import NUMERIC_COLUMNS
+    from sonarch.sources.tables import read_catalog
+
+    cat = read_catalog(spark, sf001)
+    approx = {r.column_name: r for r in cj.catalog_quartiles_approx(spark, sf001).collect()}
+    for c in NUMERIC_COLUMNS:
+        values = np.sort(np.array([r[0] for r in cat.select(c).collect() if r[0] is not None], dtype=float))
+        n = len(values)
+        assert approx[c].n == n
+        for p, q in [(0.25, approx[c].q25), (0.5, approx[c].q50), (0.75, approx[c].q75)]:
+            target = int(np.ceil(p * n))
+            lo = np.searchsorted(values, q, side="left") + 1
+            hi = np.searchsorted(values, q, side="right")
+            assert q in values
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
