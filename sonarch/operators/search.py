@@ -23,6 +23,15 @@ def knn_l2_all(valid: DataFrame, k: int = 200) -> DataFrame:
     return out.select("query_id", "neighbor_id", F.col("score").alias("distance"), "rank")
 
 
+def knn_l2_in_cluster(valid: DataFrame, k: int = 200) -> DataFrame:
+    """For every vector its k nearest vectors of the same cluster (itself included)."""
+    items = blocks.prepare_items(valid).checkpoint(eager=True)
+    n = items.count()
+    rows, _ = blocks.block_rows(items, per_cluster=True, query_block=QUERY_BLOCK, cand_block=CAND_BLOCK)
+    out = rows.mapInArrow(blocks.top_k_kernel(k, "l2", False, blocks.ord_bits_for(n)), blocks.TOPK_SCHEMA)
+    return out.select("query_id", "neighbor_id", F.col("score").alias("distance"), "rank")
+
+
 def cosine_top_in_cluster(valid: DataFrame, k: int = 10) -> DataFrame:
     """For every vector the k most cosine-similar other vectors of its cluster."""
     items = blocks.prepare_items(valid).checkpoint(eager=True)

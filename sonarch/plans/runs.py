@@ -136,3 +136,40 @@ def cluster_similarity_export_job(spark: SparkSession, csv_path: str, columns: l
     pairs = search.cluster_pairs(scaled, dim=len(feats))
     files.write_pair_text(pairs, out_text, ["id", "other_id", "cluster_id", "cosine_similarity"])
     return pairs
+
+
+def backfill_lookup_job(
+    spark: SparkSession,
+    data_dir: str,
+    fetch,
+    out: str,
+    endpoint: str = "tracks",
+    partitions: int = 8,
+    requests_per_second: float | None = None,
+    sleep=None,
+) -> DataFrame:
+    """Look up the catalog tracks the store lacks, land every response, and write the failed ids.
+
+    Responses are written before anything reads them, so a retried task
+    downstream never repeats a request; ids that never succeed go to their
+    own table for a later run.
+    """
+    import time
+
+    from sonarch.sources import lookup
+
+    ids = lk.missing_ids(read_catalog(spark, data_dir), read_track_store(spark, data_dir))
+    batches = lookup.request_batches(ids)
+    responses = lookup.batched_lookup(
+        batches, fetch, endpoint, partitions=partitions, requests_per_second=requests_per_second,
+        sleep=sleep or time.sleep,
+    )
+    landed = lookup.land(responses, f"{out}/responses")
+    lk.failed_ids(landed).write.mode("overwrite").parquet(f"{out}/failed")
+    return landed
+
+
+def read_embedding_store(spark: SparkSession, path: str, clusters: list[int] | None = None) -> DataFrame:
+    """Read the embedding table; a cluster filter prunes whole partitions."""
+    df = spark.read.parquet(path)
+    return df if clusters is None else df.filter(F.col("cluster").isin(clusters))

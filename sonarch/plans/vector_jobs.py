@@ -144,3 +144,13 @@ def similar_tracks_with_details(spark: SparkSession, data_dir: str, k: int = 10)
 def vector_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored vectors set aside, with the reason: null, length or not finite."""
     return vec.invalid_vectors(read_vectors(spark, data_dir))
+
+
+def popularity_rerank_ascending(spark: SparkSession, data_dir: str, weight: float = 5.0) -> DataFrame:
+    """The popularity re-ranking in ascending order of score: near and obscure tracks first."""
+    return popularity_rerank(spark, data_dir, weight, descending=False)
+
+
+def knn_l2_in_cluster(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
+    """Every vector's k nearest vectors of its own cluster by squared distance (itself included)."""
+    return search.knn_l2_in_cluster(valid_vectors(spark, data_dir), k)

@@ -113,3 +113,28 @@ def test_vector_table_job_partitions_by_cluster(spark, sf001, tmp_dir):
     assert any(d.startswith("cluster=") for d in os.listdir(os.path.join(tmp_dir, "vectors")))
     reasons = {r.reason for r in spark.read.parquet(os.path.join(tmp_dir, "quarantine")).collect()}
     assert reasons <= {"null", "length", "not finite"}
+
+
+class UnknownService:
+    """A made-up service that knows no id: every answer is 200 with null entries."""
+
+    def __call__(self, ids):
+        return 200, json.dumps({"tracks": [None for _ in ids]})
+
+
+def test_backfill_lands_responses_and_failed_table(spark, sf0001, tmp_dir):
+    landed = runs.backfill_lookup_job(spark, sf0001, UnknownService(), tmp_dir, partitions=2, sleep=lambda s: None)
+    missing = lk.missing_ids(spark.read.parquet(os.path.join(sf0001, "catalog_tracks.parquet")),
+                             spark.read.parquet(os.path.join(sf0001, "track_store.parquet"))).count()
+    assert sum(len(r.requested_ids) for r in landed.collect()) == missing
+    assert spark.read.parquet(os.path.join(tmp_dir, "failed")).count() == 0
+    assert lk.unknown_ids(landed).count() == missing
+
+
+def test_embedding_store_prunes_clusters(spark, sf0001, tmp_dir):
+    df = spark.createDataFrame([(1, 0, [0.1]), (2, 1, [0.2]), (3, 1, [0.3])], "unique_id bigint, cluster int, embedding array<double>")
+    df.write.partitionBy("cluster").parquet(os.path.join(tmp_dir, "emb"))
+    got = runs.read_embedding_store(spark, os.path.join(tmp_dir, "emb"), [1])
+    assert sorted(r.unique_id for r in got.collect()) == [2, 3]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "cluster" in plan
