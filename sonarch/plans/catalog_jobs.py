@@ -9,6 +9,7 @@ from sonarch.operators import catalog as cat
 from sonarch.operators import features as feat
 from sonarch.operators import sampling
 from sonarch.operators.ordering import with_ordinal
+from sonarch.session import work_dir
 from sonarch.sources.tables import read_catalog
 
 SAMPLE_SEED = 44
@@ -52,9 +53,11 @@ def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated lines with unique_id 0..n-1 in file order (all catalog columns kept).
 
     Numbering, year codes and scaling statistics each read these lines, so
-    they are persisted once instead of repeating the de-duplication shuffle.
+    they are checkpointed to the shared work folder once instead of repeating
+    the de-duplication shuffle (and nothing stays cached in executor memory).
     """
-    return cat.dense_row_ids(deduplicated_lines(spark, data_dir).persist())
+    work_dir(spark)
+    return cat.dense_row_ids(deduplicated_lines(spark, data_dir).checkpoint(eager=True))
 
 
 def dense_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:

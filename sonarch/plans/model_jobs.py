@@ -16,7 +16,8 @@ N_CLUSTERS = 6
 
 
 def _pca(spark: SparkSession, data_dir: str):
-    features = prepare_features(spark, data_dir).persist()
+    # The fit reads the features twice and scoring once more: checkpoint them once.
+    features = prepare_features(spark, data_dir).checkpoint(eager=True)
     model = emb.fit_pca(features, AUDIO_FEATURES)
     return features, model
 
@@ -29,14 +30,13 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance share of each component and the running total."""
-    features, model = _pca(spark, data_dir)
-    features.unpersist()
+    _, model = _pca(spark, data_dir)
     return emb.explained_variance_table(spark, model)
 
 
 def _clustered(spark: SparkSession, data_dir: str):
     features, model = _pca(spark, data_dir)
-    scored = emb.with_scores(features, model).persist()
+    scored = emb.with_scores(features, model)
     centers = emb.fit_kmeans(scored, "scores", N_CLUSTERS, KMEANS_SEED)
     return emb.assign_clusters(scored, "scores", centers), centers
 
@@ -126,7 +126,7 @@ def reconstruction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def autoencoder_embedding_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autoencoder codes clustered into six groups; the first two code values are stored."""
     features, blocks, weights, _ = _trained(spark, data_dir)
-    codes = ae.encode_rows(features, "unique_id", blocks, weights).persist()
+    codes = ae.encode_rows(features, "unique_id", blocks, weights).checkpoint(eager=True)
     centers = emb.fit_kmeans(codes, "code", N_CLUSTERS, KMEANS_SEED)
     clustered = emb.assign_clusters(codes, "code", centers)
     return clustered.select("unique_id", "cluster", F.slice("code", 1, 2).alias("embedding"))

@@ -84,11 +84,10 @@ def failed_lookups_job(spark: SparkSession, data_dir: str, failed_path: str, suc
 
 def features_job(spark: SparkSession, data_dir: str, out: str) -> None:
     """Write the features table, its CSV export (header, no index) and the quarantined lines."""
-    features = cj.prepare_features(spark, data_dir).persist()
-    features.write.mode("overwrite").parquet(f"{out}/features")
-    files.write_csv(features, f"{out}/features_csv")
+    features_path = f"{out}/features"
+    cj.prepare_features(spark, data_dir).write.mode("overwrite").parquet(features_path)
+    files.write_csv(spark.read.parquet(features_path), f"{out}/features_csv")
     cj.catalog_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
-    features.unpersist()
 
 
 def first_tracks_csv_job(spark: SparkSession, data_dir: str, path: str) -> None:
@@ -98,8 +97,8 @@ def first_tracks_csv_job(spark: SparkSession, data_dir: str, path: str) -> None:
 
 def catalog_embedding_job(spark: SparkSession, data_dir: str, out: str) -> dict:
     """Write the embedding table by cluster, its CSV export and the quarantine; report fit quality."""
-    table = mj.catalog_embedding_build(spark, data_dir).persist()
-    table.write.mode("overwrite").partitionBy("cluster").parquet(f"{out}/embeddings")
+    mj.catalog_embedding_build(spark, data_dir).write.mode("overwrite").partitionBy("cluster").parquet(f"{out}/embeddings")
+    table = spark.read.parquet(f"{out}/embeddings")
     export = table.select(
         "unique_id", "cluster", *[F.get("embedding", i).alias(f"feature_{i}") for i in range(6)], "year_encoded"
     )
@@ -110,7 +109,6 @@ def catalog_embedding_job(spark: SparkSession, data_dir: str, out: str) -> dict:
     )
     inertia = vec.cluster_inertia(valid).filter(F.col("cluster").isNull()).first()
     sil = search.silhouette(valid).first()
-    table.unpersist()
     return {"inertia": inertia["inertia"], "silhouette": sil["silhouette"], "rows": sil["n_rows"]}
 
 

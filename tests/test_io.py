@@ -138,3 +138,21 @@ def test_embedding_store_prunes_clusters(spark, sf0001, tmp_dir):
     assert sorted(r.unique_id for r in got.collect()) == [2, 3]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "cluster" in plan
+
+
+def test_payload_round_trips_to_flat_rows(spark, sf001):
+    from sonarch.plans import ingest_jobs as ij
+    from sonarch.schemas import TRACK_COLUMNS
+
+    flat = {}
+    for r in ij.flatten_tracks(spark, sf001).collect():
+        flat.setdefault(r.response_id, []).append((r.position, tuple(r[c] for c in TRACK_COLUMNS)))
+    payloads = {r.response_id: r for r in ij.upsert_payload_batches(spark, sf001).collect()}
+    assert set(payloads) == set(flat)
+    for rid, rows in flat.items():
+        doc = json.loads(payloads[rid].payload)
+        assert list(doc) == ["payload"]
+        got = [tuple(item[c] for c in TRACK_COLUMNS) for item in doc["payload"]]
+        assert all(set(item) == set(TRACK_COLUMNS) for item in doc["payload"])
+        assert got == [row for _, row in sorted(rows)]
+        assert payloads[rid].n_rows == len(rows)
