@@ -26,9 +26,8 @@ def test_matches_duckdb(spark, data_root, name):
     compare.assert_same(df, compare.duck(folder), sql_statement(name))
 
 
-ODD = ["flatten_playlist", "chart_diff_all_snapshots", "chart_diff_chart_labels", "ingest_track_details",
-       "track_store_merge", "failed_lookup_ids", "unknown_lookup_ids", "unparseable_documents", "dedupe_by_features",
-       "catalog_describe", "vector_table_build", "cosine_top_in_cluster", "knn_l2_seed", "latest_charts"]
+# Nulls, repeated rows and repeated keys; quadratic jobs stay on the smallest folder.
+ODD = [n for n in sql_statement_names() if n not in QUADRATIC]
 
 
 @pytest.mark.parametrize("name", ODD)
