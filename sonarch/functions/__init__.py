@@ -13,3 +13,8 @@ from sonarch.functions.columns import (
     squared_l2,
     all_finite,
 )
+
+__all__ = [
+    "all_finite", "cosine", "dot", "is_valid_json", "l2_norm", "middle_image_url", "portable_hash",
+    "rank_status", "release_year", "row_minmax", "squared_l2",
+]

@@ -186,6 +186,23 @@ def _shard_trainer(spec, weights_bc, epoch: int, id_col: str, cfg: AdamConfig, s
     return run_shard
 
 
+def _average(results: DataFrame):
+    """Row-weighted mean of the shard weights, reduced by Spark, and the epoch loss per block.
+
+    Each shard's weights are exploded by position and summed per position, so
+    the driver receives one vector per network whatever the shard count.
+    """
+    per_pos = results.select("block", "n_rows", F.posexplode("weights").alias("pos", "w")).groupBy("block", "pos").agg(
+        (F.sum(F.col("w") * F.col("n_rows")) / F.sum("n_rows")).alias("w")
+    )
+    weights = {}
+    for r in per_pos.collect():
+        weights.setdefault(r.block, {})[r.pos] = r.w
+    weights = {b: np.array([v[i] for i in range(len(v))]) for b, v in weights.items()}
+    loss_rows = results.groupBy("block").agg((F.sum(F.col("loss") * F.col("n_rows")) / F.sum("n_rows")).alias("loss")).collect()
+    return weights, {r.block: float(r.loss) for r in loss_rows}
+
+
 def train(
     df: DataFrame,
     id_col: str,
@@ -216,15 +233,15 @@ def train(
             current = spark.sparkContext.broadcast({k: v.tolist() for k, v in weights.items()})
             spec = [(b.name, b.columns, b.net) for b in blocks]
 
+            # One training pass per epoch: the small shard results are read twice below.
             results = data.groupBy("_shard").applyInPandas(
                 _shard_trainer(spec, current, epoch, id_col, cfg, seed), _SHARD_OUT
-            ).collect()
+            ).persist()
+            weights, losses = _average(results)
+            results.unpersist()
             current.unpersist()
             for b in blocks:
-                rows = [r for r in results if r.block == b.name]
-                total = sum(r.n_rows for r in rows)
-                weights[b.name] = sum(np.asarray(r.weights) * r.n_rows for r in rows) / max(total, 1)
-                history.append((epoch + 1, b.name, float(sum(r.loss * r.n_rows for r in rows) / max(total, 1))))
+                history.append((epoch + 1, b.name, losses[b.name]))
     finally:
         data.unpersist()
     return weights, history
