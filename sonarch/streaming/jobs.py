@@ -12,12 +12,23 @@ from sonarch.sources import versioned
 from sonarch.sources.documents import split_valid
 
 
-def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Union of all ``batch_id=N`` folders below ``root`` (empty when there are none)."""
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
     fs, p, _ = versioned._hadoop_fs(spark, root)
-    if not fs.exists(p) or not any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(p)):
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
+def _read_batches(spark: SparkSession, root: str, schema: T.StructType, from_batch: int = 0) -> DataFrame:
+    """Union of the ``batch_id=N`` folders below ``root`` with N >= ``from_batch``.
+
+    The batch id is a partition column, so older folders are pruned, not read.
+    """
+    if not [b for b in _batch_ids(spark, root) if b >= from_batch]:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+    df = spark.read.schema(schema).parquet(root)
+    return df.filter(F.col("batch_id") >= from_batch).select(*schema.fieldNames())
 
 
 def _run(stream: DataFrame, fn, checkpoint: str) -> None:
@@ -137,11 +148,30 @@ def _resolve(spark: SparkSession, root: str, key: str, columns: list[str], schem
     Deltas are per batch, so a batch costs its own size; the merge runs once
     at read time and aggregates partially on every task.
     """
+    folded = versioned.latest_version(spark, f"{root}/base") or 0
     base = versioned.read_latest(spark, f"{root}/base", schema)
-    deltas = _read_batches(spark, f"{root}/deltas", schema)
+    deltas = _read_batches(spark, f"{root}/deltas", schema, from_batch=folded)
     return _merge_latest(base, deltas, key, columns).select(*schema.fieldNames())
 
 
+def _compact(spark: SparkSession, root: str, key: str, columns: list[str], schema: T.StructType) -> int | None:
+    """Fold every delta written so far into a new base version; returns that version.
+
+    Base version n holds the deltas of batches below n, and readers apply
+    only deltas from n on, so nothing is deleted and a batch that lands
+    while compacting is still applied.  Returns None when there is nothing
+    to fold.
+    """
+    folded = versioned.latest_version(spark, f"{root}/base") or 0
+    pending = [b for b in _batch_ids(spark, f"{root}/deltas") if b >= folded]
+    if not pending:
+        return None
+    version = pending[-1] + 1
+    merged = _resolve(spark, root, key, columns, schema)
+    versioned.write_version(merged, f"{root}/base", version)
+    return version
+
+
 def run_chart_refresh(
     spark: SparkSession,
     source: str,
@@ -257,6 +287,18 @@ def run_artist_lookup_upsert(spark, source, artist_store, out_root, checkpoint,
                        ARTIST_COLUMNS, ARTIST_VERSION, max_files)
 
 
+def compact_store(spark: SparkSession, out_root: str, store_schema: T.StructType, version_schema: T.StructType) -> int | None:
+    """Fold the per-batch deltas of a lookup upsert store into a new base version."""
+    key = store_schema.fieldNames()[0]
+    columns = [c for c in store_schema.fieldNames() if c != "updated_at"]
+    return _compact(spark, f"{out_root}/store", key, columns, version_schema)
+
+
+def compact_refreshed_tracks(spark: SparkSession, out_root: str) -> int | None:
+    """Fold the chart refresh's per-batch track deltas into a new base version."""
+    return _compact(spark, f"{out_root}/tracks", "track_id", TRACK_COLUMNS, TRACK_VERSION)
+
+
 def read_store(spark: SparkSession, out_root: str, store_schema: T.StructType, version_schema: T.StructType) -> DataFrame:
     key = store_schema.fieldNames()[0]
     columns = [c for c in store_schema.fieldNames() if c != "updated_at"]
@@ -265,5 +307,5 @@ def read_store(spark: SparkSession, out_root: str, store_schema: T.StructType, v
 
 __all__ = [
     "run_playlist_rows", "read_playlist_rows", "run_chart_refresh", "read_chart", "read_refreshed_tracks",
-    "run_track_lookup_upsert", "run_artist_lookup_upsert", "read_store",
+    "run_track_lookup_upsert", "run_artist_lookup_upsert", "read_store", "compact_store", "compact_refreshed_tracks",
 ]

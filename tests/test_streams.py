@@ -51,6 +51,8 @@ def test_chart_refresh_survives_restart(spark, sf001, tmp_dir):
     compare.assert_same(got, compare.duck(sf001), sql_statement("chart_refresh_stream"))
     tracks = jobs.read_refreshed_tracks(spark, out)
     compare.assert_same(tracks, compare.duck(sf001), sql_statement("ingest_playlist_tracks"))
+    assert jobs.compact_refreshed_tracks(spark, out) is not None
+    compare.assert_same(jobs.read_refreshed_tracks(spark, out), compare.duck(sf001), sql_statement("ingest_playlist_tracks"))
 
 
 def test_playlist_rows_neither_lose_nor_repeat(spark, sf001, tmp_dir):
@@ -73,10 +75,18 @@ def test_track_lookup_upsert_survives_restart(spark, sf001, tmp_dir):
     store = read_track_store(spark, sf001)
     _stage(spark, parts, landing, 2)
     jobs.run_track_lookup_upsert(spark, landing, store, out, os.path.join(out, "_ck"), max_files=1)
+    # Fold the first batches into a new base, then land more: the result must not change.
+    before = sorted(jobs.read_store(spark, out, TRACK_STORE, jobs.TRACK_VERSION).collect())
+    version = jobs.compact_store(spark, out, TRACK_STORE, jobs.TRACK_VERSION)
+    assert version is not None and version >= 1
+    assert sorted(jobs.read_store(spark, out, TRACK_STORE, jobs.TRACK_VERSION).collect()) == before
     _stage(spark, parts, landing, 3)
     jobs.run_track_lookup_upsert(spark, landing, store, out, os.path.join(out, "_ck"), max_files=1)
     got = jobs.read_store(spark, out, TRACK_STORE, jobs.TRACK_VERSION)
     compare.assert_same(got, compare.duck(sf001), sql_statement("track_lookup_stream_upsert"))
+    assert jobs.compact_store(spark, out, TRACK_STORE, jobs.TRACK_VERSION) is not None
+    compare.assert_same(jobs.read_store(spark, out, TRACK_STORE, jobs.TRACK_VERSION), compare.duck(sf001),
+                        sql_statement("track_lookup_stream_upsert"))
 
 
 def test_artist_lookup_upsert_late_landing_does_not_overwrite(spark, sf001, tmp_dir):
