@@ -155,3 +155,54 @@ def test_payload_round_trips_to_flat_rows(spark, sf001):
         assert all(set(item) == set(TRACK_COLUMNS) for item in doc["payload"])
         assert got == [row for _, row in sorted(rows)]
         assert payloads[rid].n_rows == len(rows)
+
+
+def test_features_job_writes_table_csv_and_quarantine(spark, sf0001, tmp_dir):
+    from sonarch.plans import catalog_jobs as cj
+
+    runs.features_job(spark, sf0001, tmp_dir)
+    table = spark.read.parquet(os.path.join(tmp_dir, "features"))
+    assert table.count() == cj.prepare_features(spark, sf0001).count()
+    csv = spark.read.option("header", True).csv(os.path.join(tmp_dir, "features_csv"))
+    assert csv.columns == table.columns and csv.count() == table.count()
+    quarantine = spark.read.parquet(os.path.join(tmp_dir, "quarantine"))
+    assert quarantine.count() == cj.catalog_quarantine(spark, sf0001).count()
+
+
+def test_catalog_embedding_job_writes_partitions_and_reports(spark, sf0001, tmp_dir):
+    report = runs.catalog_embedding_job(spark, sf0001, tmp_dir)
+    parts = sorted(d for d in os.listdir(os.path.join(tmp_dir, "embeddings")) if d.startswith("cluster="))
+    assert parts == [f"cluster={k}" for k in range(6)]
+    csv = spark.read.option("header", True).csv(os.path.join(tmp_dir, "embeddings_csv"))
+    assert csv.columns == ["unique_id", "cluster"] + [f"feature_{i}" for i in range(6)] + ["year_encoded"]
+    assert report["rows"] == csv.count() and report["inertia"] > 0 and -1 <= report["silhouette"] <= 1
+
+
+def test_first_tracks_csv_has_header_and_no_index(spark, sf0001, tmp_dir):
+    path = os.path.join(tmp_dir, "first")
+    runs.first_tracks_csv_job(spark, sf0001, path)
+    csv = spark.read.option("header", True).csv(path)
+    assert csv.columns == ["track_id"]
+
+
+def test_failed_lookups_job_keeps_successes(spark, sf0001, tmp_dir):
+    failed, ok = os.path.join(tmp_dir, "failed"), os.path.join(tmp_dir, "ok")
+    runs.failed_lookups_job(spark, sf0001, failed, ok)
+    lookups = spark.read.parquet(os.path.join(sf0001, "lookup_responses.parquet"))
+    assert spark.read.parquet(failed).count() == lk.failed_ids(lookups).count()
+    assert {r.status for r in spark.read.parquet(ok).collect()} <= {200}
+
+
+def test_playlist_and_audio_ingest_jobs_rerun_unchanged(spark, sf0001, tmp_dir):
+    root, q = os.path.join(tmp_dir, "tracks"), os.path.join(tmp_dir, "q")
+    v1 = runs.ingest_playlist_tracks_job(spark, sf0001, root, q, artist_ids_out=os.path.join(tmp_dir, "artists"))
+    v2 = runs.ingest_playlist_tracks_job(spark, sf0001, root, q)
+    a = sorted(spark.read.parquet(versioned.version_path(root, v1)).collect())
+    b = sorted(spark.read.parquet(versioned.version_path(root, v2)).collect())
+    assert a == b and spark.read.parquet(os.path.join(tmp_dir, "artists")).count() > 0
+    table = os.path.join(tmp_dir, "audio")
+    runs.ingest_audio_features_job(spark, sf0001, table, os.path.join(tmp_dir, "aq"))
+    first = sorted(spark.read.parquet(table).collect())
+    runs.ingest_audio_features_job(spark, sf0001, table, os.path.join(tmp_dir, "aq"))
+    again = sorted(spark.read.parquet(table).collect())
+    assert again == first and len({r.track_id for r in again}) == len(again)
