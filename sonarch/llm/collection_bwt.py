@@ -10,7 +10,6 @@ prefixes lie in files that each round reads and writes once, in sequence.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import numpy as np
@@ -25,72 +24,87 @@ def _least(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return out
 
 
+def _rewrite(file, mask: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    """Read a column, spread it over the true places of the mask, set the given places, and write it back."""
+    file.seek(0)
+    merged = np.empty(len(mask), np.uint8)
+    merged[mask] = np.fromfile(file, np.uint8)
+    merged[places] = values
+    file.seek(0)
+    merged.tofile(file)
+
+
 def repeated_prefixes(strings: list[bytes], length: int) -> list[np.ndarray]:
     """For each string, whether its ``length`` bytes from each place on occur at another place of the collection.
 
     The strings must not hold the byte 255, as UTF-8 never does; ``length`` is at most 255.
     """
     n = len(strings)
-    sizes = np.array([len(s) for s in strings])
-    text = np.frombuffer(b"".join(strings), np.uint8)
-    last = np.cumsum(sizes)  # one past the end of each string
-    symbol = lambda who, k: np.where(sizes[who] > k, text[np.maximum(last[who] - 1 - k, 0)] + 1, 0).astype(np.uint8)  # 0: no more
-    with tempfile.TemporaryDirectory() as folder:
-        files = [os.path.join(folder, x) for x in ("transform", "prefixes")]
-        symbol(np.arange(n), 0).tofile(files[0])
-        np.zeros(n, np.uint8).tofile(files[1])
-        who, place = np.arange(n), np.arange(n)
-        for k in range(int(sizes.max()) if n else 0):
-            transform, prefixes = (np.fromfile(f, np.uint8) for f in files)
-            own = transform[place]
-            who, place, own = who[own > 0], place[own > 0], own[own > 0]
-            order = np.argsort(transform, kind="stable")
-            begin = np.concatenate([[0], np.cumsum(np.bincount(transform, minlength=256))])
-            # where each current suffix stands among those with the same symbol before them
-            sort = np.lexsort((place, own))
-            who, place, own = who[sort], place[sort], own[sort]
-            rank = np.empty(len(who), np.int64)
-            cut = np.searchsorted(own, np.arange(257))
-            for c in np.flatnonzero(np.diff(cut)):
-                rank[cut[c] : cut[c + 1]] = begin[c] + np.searchsorted(order[begin[c] : begin[c + 1]], place[cut[c] : cut[c + 1]])
-            shift = n - begin[1]  # the empty suffixes stand before all others, in place of the finished strings
+    sizes = np.array([len(s) for s in strings], np.int64)
+    text, last = np.frombuffer(b"".join(strings), np.uint8), np.cumsum(sizes)
+    if not len(text):
+        return [np.zeros(0, bool) for _ in strings]
+
+    def symbol(who: np.ndarray, k: int) -> np.ndarray:  # 0: the string has no more
+        return np.where(sizes[who] > k, text[np.maximum(last[who] - 1 - k, 0)] + 1, 0).astype(np.uint8)
+
+    with tempfile.TemporaryFile() as transform, tempfile.TemporaryFile() as prefixes:
+        who, own = np.arange(n), symbol(np.arange(n), 0)
+        own.tofile(transform)
+        np.zeros(n, np.uint8).tofile(prefixes)
+        # places of the transform by symbol, and where each symbol begins there
+        order = np.argsort(own, kind="stable")
+        begin = np.concatenate([[0], np.cumsum(np.bincount(own, minlength=256))])
+        who, rank = order[begin[1] :], np.arange(begin[1], n)
+        for k in range(int(sizes.max())):
+            # the empty suffixes stand before all others, in place of the finished strings
+            shift = n - begin[1]
             new = rank + shift
             # a new suffix, and the one behind it, get a new common prefix with the one before
-            changed = np.concatenate([rank, rank[np.append(np.diff(rank) > 1, [True] * (len(rank) > 0))] + 1])
+            changed = np.concatenate([rank, rank[np.append(np.diff(rank) > 1, True)] + 1])
             changed = changed[changed < len(order)]
-            paired = transform[order[changed]] == transform[order[changed - 1]]
-            paired &= changed > begin[1]
             common = np.zeros(len(changed), np.uint8)
+            first = np.zeros(len(order) + 1, bool)
+            first[begin] = True
+            paired = ~first[changed]
             if paired.any():
                 at = changed[paired]
-                common[paired] = np.minimum(_least(prefixes, order[at - 1] + 1, order[at] + 1), length - 1) + 1
-            old = np.ones(len(transform) + len(new), bool)
+                prefixes.seek(0)
+                least = _least(np.fromfile(prefixes, np.uint8), order[at - 1] + 1, order[at] + 1)
+                common[paired] = np.minimum(least, length - 1) + 1
+            old = np.ones(len(order) + len(new), bool)
             old[new] = False
-            merged = np.empty(len(old), np.uint8)
-            merged[old], merged[new] = transform, symbol(who, k + 1)
-            merged.tofile(files[0])
-            merged[old], merged[changed + shift] = prefixes, common
-            merged.tofile(files[1])
-            place = new
-        prefixes = np.append(np.fromfile(files[1], np.uint8), np.uint8(0))
-        transform = np.fromfile(files[0], np.uint8)
-    return _by_string(transform, np.maximum(prefixes[:-1], prefixes[1:]) >= length, sizes)
+            symbols = symbol(who, k + 1)
+            _rewrite(transform, old, new, symbols)
+            _rewrite(prefixes, old, changed + shift, common)
+            # the places move up, and the new ones join those of their symbols
+            order = np.flatnonzero(old)[order]
+            sort = np.argsort(symbols, kind="stable")
+            who, new, symbols = who[sort], new[sort], symbols[sort]
+            cut = np.searchsorted(symbols, np.arange(257))
+            into = np.empty(len(new), np.int64)
+            for c in np.flatnonzero(np.diff(cut)):
+                into[cut[c] : cut[c + 1]] = begin[c] + np.searchsorted(order[begin[c] : begin[c + 1]], new[cut[c] : cut[c + 1]])
+            into += np.arange(len(into))
+            old[:] = True
+            old[into] = False
+            merged = np.empty(len(old), np.int64)
+            merged[old], merged[into] = order, new
+            order, begin = merged, begin + cut
+            who, rank = who[cut[1] :], into[cut[1] :]
+        prefixes.seek(0)
+        common = np.append(np.fromfile(prefixes, np.uint8), np.uint8(0))
+    step = np.empty(len(order), np.int64)
+    step[order] = np.arange(len(order)) - begin[1] + n
+    return _by_string(step, np.maximum(common[:-1], common[1:]) >= length, sizes)
 
 
-def _by_string(transform: np.ndarray, repeated: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """Walk all strings backwards through the finished transform and pick up the flag of each suffix."""
-    n = len(sizes)
-    order = np.argsort(transform, kind="stable")
-    done = int(np.count_nonzero(transform == 0))
-    step = np.empty(len(transform), np.int64)
-    step[order] = np.arange(len(transform)) - done + n
-    flags = [np.zeros(s, bool) for s in sizes]
+def _by_string(step: np.ndarray, repeated: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Walk all strings backwards, from each suffix to the one a symbol longer, and pick up their flags."""
     flat, last = np.zeros(int(sizes.sum()), bool), np.cumsum(sizes)
-    who, place = np.arange(n), np.arange(n)
-    for k in range(int(sizes.max()) if n else 0):
+    who = place = np.arange(len(sizes))
+    for k in range(int(sizes.max())):
         more = sizes[who] > k
         who, place = who[more], step[place[more]]
         flat[last[who] - 1 - k] = repeated[place]
-    for i in range(n):
-        flags[i] = flat[last[i] - sizes[i] : last[i]]
-    return flags
+    return np.split(flat, last[:-1])

@@ -49,8 +49,8 @@ def segments(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, n
     for first, last, data, offsets in byte_slices(column):
         if len(data) < length:
             continue
-        starts = np.arange(len(data) - GRAM + 1)
-        grams = hasher.hashes(data, starts, starts + GRAM)
+        starts, sums = np.arange(len(data) - GRAM + 1), hasher.sums(data)
+        grams = hasher.between(sums, starts, starts + GRAM)
         raw = data.tobytes()
         for d in np.flatnonzero(np.diff(offsets) >= length).tolist():
             low, high = int(offsets[d]), int(offsets[d + 1])
@@ -59,7 +59,7 @@ def segments(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, n
             ends = (anchors[1:] != anchors[:-1]) | (grams[low : low + len(anchors) - 1] == anchors[:-1])
             cut = np.concatenate([[0], np.flatnonzero(ends) + 1, [len(anchors)]])
             begin, n = cut[:-1], np.diff(cut)
-            content = hasher.hashes(data, low + begin, low + begin + n + length - 1) + mix(n.astype(np.uint64))
+            content = hasher.between(sums, low + begin, low + begin + n + length - 1) + mix(n.astype(np.uint64))
             yield first + d, begin, n, anchors[begin].view(np.int64), content.view(np.int64), raw[low:high]
 
 

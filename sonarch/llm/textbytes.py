@@ -75,11 +75,18 @@ class Words:
         ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
         return starts, ends, np.searchsorted(starts, offsets)
 
-    def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def sums(self, data: np.ndarray) -> np.ndarray:
+        """Running sums from which ``between`` hashes any stretch of the data."""
         self._powers(len(data) + 1)
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.value[data] * self.power[: len(data)], out=total[1:])
-        return mix((total[ends] - total[starts]) * self.inverse[starts])
+        return total
+
+    def between(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((sums[ends] - sums[starts]) * self.inverse[starts])
+
+    def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self.between(self.sums(data), starts, ends)
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

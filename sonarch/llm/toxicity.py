@@ -42,9 +42,10 @@ def sentence_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.
         stops = np.concatenate([[0], np.cumsum(_STOPS[data])])
         sentence = stops[starts] + row  # the row is added as a new text starts a new sentence
         long = [np.flatnonzero(ends - starts > k) for k in STEMS]
-        stems = [split.hashes(data, starts[w], starts[w] + k) + np.uint64(k) for k, w in zip(STEMS, long)]
+        sums = split.sums(data)
+        stems = [split.between(sums, starts[w], starts[w] + k) + np.uint64(k) for k, w in zip(STEMS, long)]
         of = np.concatenate([np.arange(len(starts)), *long])
-        yield (first, last, np.concatenate([split.hashes(data, starts, ends), *stems]), row[of], sentence[of],
+        yield (first, last, np.concatenate([split.between(sums, starts, ends), *stems]), row[of], sentence[of],
                starts - offsets[row], ends - offsets[row])
 
 
