@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 from sonarch.llm.exact_dedup import dedup_exact
 from sonarch.llm.hyper_language import predict_language, train_languages
+from sonarch.llm.ngram_join import similar_groups
 from sonarch.llm.packing import pack_documents
+from sonarch.llm.piece_matching import encode_pieces
 from sonarch.llm.quality_trees import judge_quality, train_quality
+from sonarch.llm.suffix_dedup import remove_repeats
 from sonarch.llm.toxicity import score_toxicity, train_toxicity
+from sonarch.llm.warc import read_archives, write_archives
+from sonarch.llm.wrapper import extract_text, induce_wrappers
+from sonarch.session import run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +68,31 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of all those with the same text."""
     return dedup_exact(_table(spark, data_dir, "documents"))
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without the parts that the pages of its host share."""
+    pages = _table(spark, data_dir, "pages")
+    return extract_text(pages, induce_wrappers(pages))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that occur elsewhere too."""
+    return remove_repeats(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing at least 80 % of their five-word shingles."""
+    return similar_groups(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC files in the shared work folder and read the records back."""
+    folder = run_dir(spark, "warc")
+    write_archives(_table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def piece_ids_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to sentence pieces and decoded again."""
+    return encode_pieces(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
