@@ -102,7 +102,7 @@ def _references(pages: DataFrame, least_bytes: int, salts: int = 16) -> DataFram
             .where("page_id > refers_to").select("page_id", "digest", "refers_to"))
 
 
-def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20, file_bytes: int = 16 << 20, least_bytes: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, file_bytes: int = 16 << 20, least_bytes: int = 0) -> DataFrame:
     """Write all pages below ``folder`` and return the manifest: file, records, size, first and last page_id, sha256.
 
     Payloads of fewer than ``least_bytes`` are stored each time they occur.
@@ -167,10 +167,14 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20, f
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
     """WARC headers, HTTP headers and payload of each record of a file."""
-    while data:
-        unpack = zlib.decompressobj(31)
-        record = unpack.decompress(data)
-        data = unpack.unused_data
+    at = 0
+    while at < len(data):
+        unpack, parts = zlib.decompressobj(31), []
+        while not unpack.eof and at < len(data):
+            part = data[at : at + (1 << 16)]
+            parts.append(unpack.decompress(part))
+            at += len(part) - len(unpack.unused_data)
+        record = b"".join(parts)
         head, _, rest = record.partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         block = rest[: int(fields["Content-Length"])]
