@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonarch.llm.textbytes import NOT_ALPHANUMERIC, Words, byte_slices
-from sonarch.session import work_dir
 
 #: Beginnings of words, in bytes, that are features beside the whole words.
 STEMS = (4, 5, 6)
@@ -102,29 +101,52 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
     The ``max_words`` words and stems whose presence differs most between the two labels are the features,
     if they differ by more than chance among so many words would explain (a chi-square of ``CHANCE``).
     """
-    work_dir(docs.sparkSession)
     chosen = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
 
-    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            ids, labels = b.column(0).to_numpy(zero_copy_only=False), b.column(2).to_numpy(zero_copy_only=False)
-            for first, _, hashes, row, sentence, _, _ in sentence_words(b.column(1)):
-                rows = np.unique(np.stack([sentence, row, hashes.view(np.int64)], 1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[first + rows[:, 1]]), pa.array(labels[first + rows[:, 1]]),
-                                                  pa.array(rows[:, 0]), pa.array(rows[:, 2])], ["bag", "toxic", "sentence", "word"])
-
     picked = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select(F.xxhash64("doc_id").alias("bag"), "text", F.col("toxic").cast("long")))
-    words = picked.mapInArrow(bags, "bag long, toxic long, sentence long, word long").checkpoint()
+
+    def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In how many documents, and toxic ones, of this partition each feature occurs."""
+        held, size = [], 0
+
+        def count() -> pa.RecordBatch:
+            word, bad = (np.concatenate(x) for x in zip(*held))
+            distinct, at = np.unique(word, return_inverse=True)
+            return pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.bincount(at)), pa.array(np.bincount(at, bad).astype(np.int64))], ["word", "n", "bad"])
+
+        for b in batches:
+            toxic = b.column(2).to_numpy(zero_copy_only=False)
+            for first, _, hashes, row, _, _, _ in sentence_words(b.column(1)):
+                order = np.lexsort((hashes, row))
+                row, hashes = row[order], hashes[order]
+                new = np.concatenate([[True], (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])])[: len(row)]
+                held.append((hashes[new].view(np.int64), toxic[first + row[new]]))
+                size += int(new.sum())
+                if size > 4_000_000:
+                    yield count()
+                    held, size = [], 0
+        if size:
+            yield count()
+
     n, bad = chosen.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     expected = F.col("n") * ((bad + 1) / (n + 2))
-    telling = (words.groupBy("word", "bag").agg(F.first("toxic").alias("toxic")).groupBy("word")
-               .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
+    telling = (picked.mapInArrow(presence, "word long, n long, bad long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
                .withColumn("apart", (F.col("bad") - expected) ** 2 / expected).where(F.col("apart") > CHANCE)
                .orderBy(F.desc("apart"), "word").limit(max_words).select("word"))
     vocabulary = np.sort(np.array([w for (w,) in telling.collect()], np.int64).view(np.uint64))
-    got = words.join(F.broadcast(telling), "word").select("bag", "sentence", "word").toArrow()
+
+    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The telling words of each sentence."""
+        for b in batches:
+            ids = b.column(0).to_numpy(zero_copy_only=False)
+            for first, _, hashes, row, sentence, _, _ in sentence_words(b.column(1)):
+                hit = np.isin(hashes, vocabulary)
+                rows = np.unique(np.stack([sentence[hit], row[hit], hashes[hit].view(np.int64)], 1), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first + rows[:, 1]]), pa.array(rows[:, 0]), pa.array(rows[:, 2])], ["bag", "sentence", "word"])
+
+    got = picked.mapInArrow(bags, "bag long, sentence long, word long").toArrow()
     labelled = {k: v for k, v in chosen.select(F.xxhash64("doc_id"), "toxic").collect()}
     order = {k: i for i, k in enumerate(sorted(labelled))}
     bag = np.array([order[k] for k in got.column("bag").to_pylist()], np.int64)
