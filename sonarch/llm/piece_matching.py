@@ -79,11 +79,11 @@ class PieceEncoder(dict):
             behind = np.zeros(n, np.int64)
             behind[: max(n - depth, 0)] = rank[depth:] + 1
             key = rank * (n + 1) + behind
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             rank = np.empty(n, np.int64)
             rank[order] = np.cumsum(np.concatenate([[0], np.diff(key[order]) != 0]))
             depth *= 2
-        suffixes = np.argsort(rank, kind="stable")
+        suffixes = np.argsort(rank)
         padded = np.concatenate([text, np.full(self.depth, -1)])
         low, high = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), n)
 
@@ -114,7 +114,9 @@ class PieceEncoder(dict):
         text[begin + length] = 0x110000
         table = self._edges(text)
         short = length <= self.long_word
-        start = np.concatenate([np.arange(b, b + n) for b, n in zip(begin[short].tolist(), length[short].tolist())] or [np.zeros(0, int)])
+        in_short = np.repeat(short, length + 1)
+        in_short[begin + length] = False
+        start = np.flatnonzero(in_short)
         size, word = np.ones(len(start), np.int64), np.repeat(np.flatnonzero(short), length[short])
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         while len(start):
