@@ -15,8 +15,16 @@ def _col(c) -> Column:
 
 
 def is_valid_json(body) -> Column:
-    """True when the text parses as JSON; null or malformed text gives false."""
-    return F.coalesce(F.try_parse_json(_col(body)).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON value; null, malformed or trailing text gives false.
+
+    The text becomes a field of an object with a second field behind it.  Only
+    if the text is a complete value is that object valid with exactly these two
+    fields.  A key that occurs twice inside the text does no harm.
+    """
+    wrapped = F.concat(F.lit('{"b":'), _col(body), F.lit(',"end of the wrapped text":1}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    ended = F.from_json(wrapped, "b string, `end of the wrapped text` int", strict).getField("end of the wrapped text") == 1
+    return F.coalesce(ended & (F.size(F.json_object_keys(wrapped)) == 2), F.lit(False))
 
 
 def middle_image_url(images) -> Column:

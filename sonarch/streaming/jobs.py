@@ -211,8 +211,9 @@ def run_chart_refresh(
         # Old list of a playlist's first snapshot in this batch: the list stored by
         # earlier batches, or else the stored chart's ranked items.
         firsts = snaps.filter(F.col("prev_snapshot_id").isNull()).select("playlist_id", "snapshot_id")
-        prior = base_lists.select("playlist_id", "track_id", F.col("track_rank").alias("old_rank"))
-        with_prior = prior.select("playlist_id").distinct()
+        # A playlist whose last snapshot was empty has a single row without a track.
+        prior = base_lists.filter(F.col("track_id").isNotNull()).select("playlist_id", "track_id", F.col("track_rank").alias("old_rank"))
+        with_prior = base_lists.select("playlist_id").distinct()
         from_store = stored_items.filter(F.col("track_rank").isNotNull()).join(with_prior, "playlist_id", "left_anti").select(
             "playlist_id", "track_id", F.col("track_rank").alias("old_rank")
         )
@@ -228,9 +229,8 @@ def run_chart_refresh(
         new_chart = base_chart.join(touched, "playlist_id", "left_anti").unionByName(
             diffs.join(last.select("snapshot_id"), "snapshot_id").select(*CHART.fieldNames())
         )
-        new_lists = base_lists.join(touched, "playlist_id", "left_anti").unionByName(
-            lists.join(last.select("snapshot_id"), "snapshot_id").select(*LISTS.fieldNames())
-        )
+        last_lists = last.join(lists.drop("playlist_id"), "snapshot_id", "left")
+        new_lists = base_lists.join(touched, "playlist_id", "left_anti").unionByName(last_lists.select(*LISTS.fieldNames()))
         rows = ingest.playlist_rows(valid).filter(F.col("track_id").isNotNull())
         incoming = rows.select(
             *TRACK_COLUMNS, F.col("fetched_at").alias("updated_at"), F.col("fetched_at").alias("_stamp"),
