@@ -53,7 +53,7 @@ def repeated_prefixes(strings: list[bytes], length: int) -> list[np.ndarray]:
         own.tofile(transform)
         np.zeros(n, np.uint8).tofile(prefixes)
         # places of the transform by symbol, and where each symbol begins there
-        order = np.argsort(own, kind="stable")
+        order = np.argsort(own, kind="stable").astype(np.int32)
         begin = np.concatenate([[0], np.cumsum(np.bincount(own, minlength=256))])
         who, rank = order[begin[1] :], np.arange(begin[1], n)
         for k in range(int(sizes.max())):
@@ -78,7 +78,7 @@ def repeated_prefixes(strings: list[bytes], length: int) -> list[np.ndarray]:
             _rewrite(transform, old, new, symbols)
             _rewrite(prefixes, old, changed + shift, common)
             # the places move up, and the new ones join those of their symbols
-            order = np.flatnonzero(old)[order]
+            order = np.flatnonzero(old).astype(np.int32)[order]
             sort = np.argsort(symbols, kind="stable")
             who, new, symbols = who[sort], new[sort], symbols[sort]
             cut = np.searchsorted(symbols, np.arange(257))
@@ -88,7 +88,7 @@ def repeated_prefixes(strings: list[bytes], length: int) -> list[np.ndarray]:
             into += np.arange(len(into))
             old[:] = True
             old[into] = False
-            merged = np.empty(len(old), np.int64)
+            merged = np.empty(len(old), np.int32)
             merged[old], merged[into] = order, new
             order, begin = merged, begin + cut
             who, rank = who[cut[1] :], into[cut[1] :]

@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 
 from sonarch.llm.collection_bwt import repeated_prefixes
 from sonarch.llm.textbytes import Words, byte_slices, mix
-from sonarch.session import work_dir
+from sonarch.session import run_dir, work_dir
 
-GRAM = 64
+GRAM = 100
 _SLOTS = 1 << 26
 
 
@@ -63,6 +63,13 @@ def segments(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, n
             yield first + d, begin, n, anchors[begin].view(np.int64), content.view(np.int64), raw[low:high]
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """The table, written to the shared work folder; compressed columns take a third of a checkpoint's rows."""
+    path = run_dir(table.sparkSession, name)
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def _bits(anchors: DataFrame) -> np.ndarray:
     """Bitmap of fixed size with the slots of a table of anchors."""
     bucket = 1 << 15
@@ -96,6 +103,7 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
 
 def _candidates(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     """Segments whose anchor may occur elsewhere, with their bytes where it may do so in a different segment.
+    A partition gives the bytes of equal segments once.
 
     Two bitmaps of fixed size do the choosing; a segment let through in error has no partner and changes nothing.
     """
@@ -103,6 +111,7 @@ def _candidates(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     repeated, mixed = share(_bits(anchors)), share(_bits(anchors.where("mixed")))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for b in batches:
             keys = b.column(1).to_numpy()
             key, columns, strings = [], [], []
@@ -111,8 +120,10 @@ def _candidates(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
                 if len(here):
                     columns.append((begin[here], n[here], anchor[here], content[here]))
                     key.append(np.full(len(here), keys[row]))
-                    different = _in(mixed.value, anchor[here])
-                    strings += [text[s : s + m + length - 1] if d else None for s, m, d in zip(begin[here].tolist(), n[here].tolist(), different)]
+                    for s, m, c, different in zip(begin[here].tolist(), n[here].tolist(), content[here].tolist(), _in(mixed.value, anchor[here])):
+                        strings.append(text[s : s + m + length - 1] if different and c not in sent else None)
+                        if different:
+                            sent.add(c)
             if key:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(key)), *(pa.array(np.concatenate(c)) for c in zip(*columns)),
                                                   pa.array(strings, pa.binary())], ["key", "begin", "n", "anchor", "content", "bytes"])
@@ -125,14 +136,16 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8))).reshape(-1, 2)
 
 
-def _edge_repeats(kinds: DataFrame, length: int, task_bytes: int, most: int) -> DataFrame:
+def _edge_repeats(found: DataFrame, kinds: DataFrame, length: int, task_bytes: int, most: int) -> DataFrame:
     """anchor, content and the range (low, high) of windows of a segment that occur in another one."""
-    edges = kinds.where("bytes is not null")
-    size = edges.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum(F.octet_length("bytes")).alias("size")).where("kinds > 1").checkpoint()
+    size = (kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum(F.col("n") + length - 1).alias("size"))
+            .where("kinds > 1").checkpoint())
     tasks = 1 + (size.where(F.col("kinds") <= most).agg(F.sum("size")).first()[0] or 0) // task_bytes
+    edges = found.where("bytes is not null").select("anchor", "content", "bytes")
     shape = "anchor long, content long, low long, high long"
 
     def order(table: pa.Table) -> pa.Table:
+        table = table.take(pa.array(np.unique(table.column("content").to_numpy(), return_index=True)[1]))
         strings = table.column("bytes").to_pylist()
         found = [(k, *r) for k, flags in enumerate(repeated_prefixes(strings, length)) for r in _runs(flags).tolist()]
         at = np.array(found, np.int64).reshape(-1, 3)
@@ -152,8 +165,8 @@ def _edge_repeats(kinds: DataFrame, length: int, task_bytes: int, most: int) ->
                 yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array([row] * len(at))), b.column(1).take(pa.array([row] * len(at))),
                                                   pa.array(at), pa.array(own)], ["anchor", "content", "low", "window"])
 
-    many = edges.join(size.where(F.col("kinds") > most).select("anchor"), "anchor").select("anchor", "content", "bytes")
-    hashed = many.mapInArrow(windows, "anchor long, content long, low long, window long")
+    many = edges.join(size.where(F.col("kinds") > most).select("anchor"), "anchor").dropDuplicates(["anchor", "content"])
+    hashed = many.select("anchor", "content", "bytes").mapInArrow(windows, "anchor long, content long, low long, window long")
     twice = hashed.groupBy("window").agg(F.count("*").alias("times")).where("times > 1")
     counted = hashed.join(twice, "window").select("anchor", "content", "low", (F.col("low") + 1).alias("high"))
     return ordered.unionByName(counted)
@@ -162,11 +175,11 @@ def _edge_repeats(kinds: DataFrame, length: int, task_bytes: int, most: int) ->
 def repeated_bytes(texts: DataFrame, length: int = 200, task_bytes: int = 1_000_000, most: int = 2000) -> DataFrame:
     """``key`` of each text that shares a window with any other place, and the byte ranges of its windows."""
     work_dir(texts.sparkSession)
-    found = _candidates(texts, _anchors(texts, length).checkpoint(), length).checkpoint()
-    kinds = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.max("n").alias("n"), F.max("bytes").alias("bytes"))
-    kinds = kinds.checkpoint()
+    found = _stored(_candidates(texts, _stored(_anchors(texts, length), "anchors"), length), "segments")
+    kinds = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.max("n").alias("n"))
+    kinds = _stored(kinds, "kinds")
     whole = kinds.where("copies > 1").select("anchor", "content", F.lit(0).cast("long").alias("low"), F.col("n").alias("high"))
-    marks = whole.unionByName(_edge_repeats(kinds, length, task_bytes, most))
+    marks = whole.unionByName(_edge_repeats(found, kinds, length, task_bytes, most))
     ranges = found.drop("bytes", "n").join(marks, ["anchor", "content"]).select(
         "key", F.struct((F.col("begin") + F.col("low")).alias("low"), (F.col("begin") + F.col("high") + length - 1).alias("high")).alias("range"))
     return ranges.groupBy("key").agg(F.collect_set("range").alias("ranges"))
