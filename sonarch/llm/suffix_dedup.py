@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonarch.llm.collection_bwt import repeated_prefixes
@@ -66,7 +66,7 @@ def segments(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, n
 def _stored(table: DataFrame, name: str) -> DataFrame:
     """The table, written to the shared work folder; compressed columns take a third of a checkpoint's rows."""
     path = run_dir(table.sparkSession, name)
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return table.sparkSession.read.parquet(path)
 
 
@@ -172,6 +172,17 @@ def _edge_repeats(found: DataFrame, kinds: DataFrame, length: int, task_bytes: i
     return ordered.unionByName(counted)
 
 
+def _joined(ranges: str) -> Column:
+    """Sorted ranges with those that touch or overlap made one."""
+
+    def add(done: Column, r: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(last["low"].alias("low"), F.greatest(last["high"], r["high"]).alias("high"))
+        return F.when(r["low"] <= last["high"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(r)))
+
+    return F.aggregate(ranges, F.slice(ranges, 1, 1), add)
+
+
 def repeated_bytes(texts: DataFrame, length: int = 200, task_bytes: int = 1_000_000, most: int = 2000) -> DataFrame:
     """``key`` of each text that shares a window with any other place, and the byte ranges of its windows."""
     work_dir(texts.sparkSession)
@@ -182,7 +193,7 @@ def repeated_bytes(texts: DataFrame, length: int = 200, task_bytes: int = 1_000_
     marks = whole.unionByName(_edge_repeats(found, kinds, length, task_bytes, most))
     ranges = found.drop("bytes", "n").join(marks, ["anchor", "content"]).select(
         "key", F.struct((F.col("begin") + F.col("low")).alias("low"), (F.col("begin") + F.col("high") + length - 1).alias("high")).alias("range"))
-    return ranges.groupBy("key").agg(F.collect_set("range").alias("ranges"))
+    return ranges.groupBy("key").agg(F.array_sort(F.collect_set("range")).alias("ranges")).withColumn("ranges", _joined("ranges"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, salts: int = 8, with_text: bool = False, **limits: int) -> DataFrame:
