@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sonarch.session import work_dir
+from sonarch.session import checkpointed
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 
 
+# A bucket is one task's sort.
 ROWS_PER_BUCKET = 1_000_000
 
 
@@ -31,17 +32,13 @@ def _ordinal_by_buckets(df: DataFrame, col: str, out_col: str, start: int) -> Da
     """Buckets bounded by approximate quantiles (fixed values once computed), a
     ``row_number`` within each bucket, and bucket offsets from a tiny count table.
     """
-    n = df.count()
-    buckets = max(1, -(-n // ROWS_PER_BUCKET))
-    if buckets == 1:
-        bucketed = df.withColumn("_bk", F.lit(0.0))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = sorted(set(df.approxQuantile(col, probs, 1.0 / (4 * buckets))))
-        splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bk").transform(
-            df.withColumn("_key", F.col(col).cast("double"))
-        ).drop("_key")
+    buckets = 2 + df.count() // ROWS_PER_BUCKET
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(df.approxQuantile(col, probs, 1.0 / (4 * buckets)))) or [0.0]
+    splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bk").transform(
+        df.withColumn("_key", F.col(col).cast("double"))
+    ).drop("_key")
     counts = bucketed.groupBy("_bk").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bk", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
@@ -58,12 +55,10 @@ def _ordinal_by_range_partitions(df: DataFrame, order_cols: list[str], out_col:
     ``monotonically_increasing_id`` and partition offsets from a tiny count.
     The sorted rows are checkpointed so that both uses see the same partitioning.
     """
-    work_dir(df.sparkSession)
-    sorted_df = (
+    sorted_df = checkpointed(
         df.orderBy(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,41 +16,30 @@ CAND_BLOCK = 4096
 
 def knn_l2_all(valid: DataFrame, k: int = 200) -> DataFrame:
     """For every vector its k nearest vectors by squared distance (itself included)."""
-    items = blocks.prepare_items(valid).checkpoint(eager=True)
-    n = items.count()
-    rows, _ = blocks.block_rows(items, per_cluster=False, query_block=QUERY_BLOCK, cand_block=CAND_BLOCK)
-    out = rows.mapInArrow(blocks.top_k_kernel(k, "l2", False, blocks.ord_bits_for(n)), blocks.TOPK_SCHEMA)
-    return out.select("query_id", "neighbor_id", F.col("score").alias("distance"), "rank")
+    return knn_l2_in_cluster(valid.withColumn("cluster", F.lit(0)), k)
 
 
 def knn_l2_in_cluster(valid: DataFrame, k: int = 200) -> DataFrame:
     """For every vector its k nearest vectors of the same cluster (itself included)."""
-    items = blocks.prepare_items(valid).checkpoint(eager=True)
-    n = items.count()
-    rows, _ = blocks.block_rows(items, per_cluster=True, query_block=QUERY_BLOCK, cand_block=CAND_BLOCK)
-    out = rows.mapInArrow(blocks.top_k_kernel(k, "l2", False, blocks.ord_bits_for(n)), blocks.TOPK_SCHEMA)
+    rows = blocks.block_rows(blocks.prepare_items(valid), per_cluster=True, query_block=QUERY_BLOCK, cand_block=CAND_BLOCK)
+    out = rows.mapInArrow(blocks.top_k_kernel(k, "l2", False), blocks.TOPK_SCHEMA)
     return out.select("query_id", "neighbor_id", F.col("score").alias("distance"), "rank")
 
 
 def cosine_top_in_cluster(valid: DataFrame, k: int = 10) -> DataFrame:
     """For every vector the k most cosine-similar other vectors of its cluster."""
-    items = blocks.prepare_items(valid).checkpoint(eager=True)
-    n = items.count()
-    rows, _ = blocks.block_rows(items, per_cluster=True, query_block=QUERY_BLOCK, cand_block=CAND_BLOCK)
-    out = rows.mapInArrow(blocks.top_k_kernel(k, "cosine", True, blocks.ord_bits_for(n)), blocks.TOPK_SCHEMA)
+    rows = blocks.block_rows(blocks.prepare_items(valid), per_cluster=True, query_block=QUERY_BLOCK, cand_block=CAND_BLOCK)
+    out = rows.mapInArrow(blocks.top_k_kernel(k, "cosine", True), blocks.TOPK_SCHEMA)
     return out.select("query_id", "neighbor_id", F.col("score").alias("cosine"), "rank")
 
 
 def silhouette(valid: DataFrame) -> DataFrame:
     """Mean silhouette with plain Euclidean distance over all pairs of the given vectors."""
-    clusters = [r.cluster for r in valid.select("cluster").distinct().orderBy("cluster").limit(100_001).collect()]
-    if len(clusters) > 100_000:
-        raise ValueError("too many clusters for the silhouette kernel")
-    items = blocks.prepare_items(valid).checkpoint(eager=True)
-    rows, _ = blocks.block_rows(items, per_cluster=False, query_block=QUERY_BLOCK, cand_block=CAND_BLOCK)
-    per_row = rows.mapInArrow(blocks.silhouette_kernel(clusters), blocks.SILHOUETTE_SCHEMA)
+    items = blocks.prepare_items(valid)
+    rows = blocks.block_rows(items, per_cluster=False, query_block=QUERY_BLOCK, cand_block=CAND_BLOCK)
+    per_row = rows.mapInArrow(blocks.silhouette_kernel, blocks.SILHOUETTE_SCHEMA)
     result = per_row.agg(F.count(F.lit(1)).alias("n_rows"), F.avg("s").alias("silhouette"))
-    if len(clusters) < 2:
+    if items.select("cluster").distinct().limit(2).count() < 2:
         result = result.withColumn("silhouette", F.lit(None).cast("double"))
     return result.select(F.col("n_rows").cast("bigint"), "silhouette")
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Arrow batches are capped in bytes so the
 # vector kernels, whose rows carry whole blocks of vectors, stay bounded.
@@ -43,8 +43,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set, as in local tests, a fresh folder
-    is created and registered as the checkpoint directory.
+    directory).  Where neither is set, a local session gets a fresh folder; on a
+    cluster that is an error, since its machines would not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,11 +52,19 @@ def work_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="sonarch-work-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed now and stored in the work folder, with its lineage cut."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the work folder for one run of a job."""
     base = work_dir(spark)
