@@ -1,10 +1,10 @@
 """Dense autoencoders trained data-parallel on Spark.
 
 The network is tiny (a few hundred weights), so weights travel as one
-``array<double>``.  Training runs in epochs: rows are split into shards by a
-hash of their id (shard size bounded, independent of the partitioning), each
-shard runs Adam over mini-batches from the broadcast weights, and the driver
-averages the shard weights by row count.  Encoding and loss evaluation are
+``array<double>``.  Training runs in epochs: rows are dealt to a fixed number of
+shards by a hash of their id, each shard is streamed once in mini-batches for
+Adam from the broadcast weights and moments, and Spark averages the results by
+row count.  Encoding and loss evaluation are
 ``mapInPandas`` passes with the final weights.
 """
 
@@ -126,27 +126,17 @@ class AdamConfig:
     batch_size: int = 128
 
 
-def adam_epoch(net: Net, flat: np.ndarray, x: np.ndarray, cfg: AdamConfig, seed: int):
-    """One pass of mini-batch Adam over ``x``; returns new weights and the mean batch loss."""
-    rng = np.random.default_rng(seed)
-    order = rng.permutation(len(x))
-    m = np.zeros_like(flat)
-    v = np.zeros_like(flat)
-    p = flat.copy()
-    losses = []
-    step = 0
-    for start in range(0, len(x), cfg.batch_size):
-        batch = x[order[start:start + cfg.batch_size]]
-        loss, g = loss_and_grad(net, p, batch)
-        g = g + cfg.weight_decay * p
-        step += 1
-        m = cfg.beta1 * m + (1 - cfg.beta1) * g
-        v = cfg.beta2 * v + (1 - cfg.beta2) * g * g
-        mhat = m / (1 - cfg.beta1 ** step)
-        vhat = v / (1 - cfg.beta2 ** step)
-        p = p - cfg.lr * mhat / (np.sqrt(vhat) + cfg.eps)
-        losses.append(loss)
-    return p, float(np.mean(losses)) if losses else 0.0
+def adam_step(net: Net, state: np.ndarray, batch: np.ndarray, cfg: AdamConfig) -> float:
+    """One Adam step in place on ``state`` (weights, first and second moments, step count); returns the loss."""
+    p, m, v = state[:-1].reshape(3, -1)
+    loss, g = loss_and_grad(net, p, batch)
+    g = g + cfg.weight_decay * p
+    state[-1] += 1
+    m[:] = cfg.beta1 * m + (1 - cfg.beta1) * g
+    v[:] = cfg.beta2 * v + (1 - cfg.beta2) * g * g
+    mhat, vhat = m / (1 - cfg.beta1 ** state[-1]), v / (1 - cfg.beta2 ** state[-1])
+    p -= cfg.lr * mhat / (np.sqrt(vhat) + cfg.eps)
+    return loss
 
 
 @dataclass
@@ -158,32 +148,28 @@ class Block:
     net: Net | None = None
 
 
-_SHARD_OUT = T.StructType(
-    [
-        T.StructField("block", T.StringType()),
-        T.StructField("shard", T.LongType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("loss", T.DoubleType()),
-        T.StructField("weights", T.ArrayType(T.DoubleType())),
-    ]
-)
+_SHARD_OUT = "block string, n_rows bigint, loss double, weights array<double>"
 
 
-def _shard_trainer(spec, weights_bc, epoch: int, id_col: str, cfg: AdamConfig, seed: int):
-    """The per-shard training function of one epoch."""
+def _shard_trainer(spec, states_bc, cfg: AdamConfig):
+    """mapInPandas function of one epoch: a partition is a shard, read once in mini-batches."""
 
-    def run_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(id_col)
-        shard = int(pdf["_shard"].iloc[0])
-        out = []
-        for name, bcols, net in spec:
-            x = pdf[bcols].to_numpy(dtype=float)
-            start = np.asarray(weights_bc.value[name])
-            p, loss = adam_epoch(net, start, x, cfg, seed * 1_000_003 + epoch * 7919 + shard)
-            out.append((name, shard, len(x), loss, p.tolist()))
-        return pd.DataFrame(out, columns=["block", "shard", "n_rows", "loss", "weights"])
+    def run(frames):
+        states = {name: np.array(states_bc.value[name]) for name, _, _ in spec}
+        losses, n = dict.fromkeys(states, 0.0), 0
+        for pdf in frames:
+            for start in range(0, len(pdf), cfg.batch_size):
+                rows = pdf.iloc[start:start + cfg.batch_size]
+                n += len(rows)
+                for name, columns, net in spec:
+                    losses[name] += len(rows) * adam_step(net, states[name], rows[columns].to_numpy(dtype=float), cfg)
+        if n:
+            yield pd.DataFrame(
+                [(name, n, losses[name] / n, state.tolist()) for name, state in states.items()],
+                columns=["block", "n_rows", "loss", "weights"],
+            )
 
-    return run_shard
+    return run
 
 
 def _average(results: DataFrame):
@@ -210,41 +196,40 @@ def train(
     epochs: int = 10,
     cfg: AdamConfig | None = None,
     seed: int = 0,
-    shard_rows: int = 50_000,
+    shards: int = 8,
 ):
     """Train one network per block on the same rows; returns (weights per block, loss rows).
 
-    Loss rows are ``(epoch, block, loss)``, the row-weighted mean training
-    loss of the epoch.
+    Rows are dealt to ``shards`` partitions at every table size.  Each epoch all
+    shards go on from the same weights and optimiser state, and their results are
+    averaged by row count.  Loss rows are ``(epoch, block, loss)``, the
+    row-weighted mean training loss of the epoch.
     """
     cfg = cfg or AdamConfig()
     spark = df.sparkSession
     cols = [c for b in blocks for c in b.columns]
+    order = F.xxhash64(id_col, F.lit(seed))
     data = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols])
-    n = data.count()
-    shards = max(1, math.ceil(n / shard_rows))
-    # Partition by shard once; every epoch's groupBy then reuses the cached partitioning.
-    data = data.withColumn("_shard", F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(shards)))
-    data = data.repartition(shards, "_shard").persist()
-    weights = {b.name: b.net.init(seed + i) for i, b in enumerate(blocks)}
+    data = data.repartition(shards, id_col).sortWithinPartitions(order, id_col).persist()
+    states = {}
+    for i, b in enumerate(blocks):
+        start = b.net.init(seed + i)
+        states[b.name] = np.concatenate([start, np.zeros(2 * len(start) + 1)])
+    spec = [(b.name, b.columns, b.net) for b in blocks]
     history = []
     try:
         for epoch in range(epochs):
-            current = spark.sparkContext.broadcast({k: v.tolist() for k, v in weights.items()})
-            spec = [(b.name, b.columns, b.net) for b in blocks]
-
+            current = spark.sparkContext.broadcast({k: v.tolist() for k, v in states.items()})
             # One training pass per epoch: the small shard results are read twice below.
-            results = data.groupBy("_shard").applyInPandas(
-                _shard_trainer(spec, current, epoch, id_col, cfg, seed), _SHARD_OUT
-            ).persist()
-            weights, losses = _average(results)
+            results = data.mapInPandas(_shard_trainer(spec, current, cfg), _SHARD_OUT).persist()
+            averaged, losses = _average(results)
             results.unpersist()
             current.unpersist()
-            for b in blocks:
-                history.append((epoch + 1, b.name, losses[b.name]))
+            states.update(averaged)
+            history += [(epoch + 1, b.name, losses[b.name]) for b in blocks if b.name in losses]
     finally:
         data.unpersist()
-    return weights, history
+    return {name: state[: len(state) // 3] for name, state in states.items()}, history
 
 
 def encode_rows(df: DataFrame, id_col: str, blocks: list[Block], weights: dict, out_col: str = "code") -> DataFrame:

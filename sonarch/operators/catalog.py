@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonarch.operators.ordering import top_k, with_ordinal
 from sonarch.schemas import AUDIO_FEATURES, CATALOG_COLUMNS, DEDUPE_KEY, FEATURE_INPUTS
+from sonarch.session import checkpointed
 
 NUMERIC_COLUMNS = ["popularity", "year"] + AUDIO_FEATURES
 
@@ -32,43 +35,40 @@ def quarantined_lines(catalog: DataFrame) -> DataFrame:
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict:
     """Exact quantiles by linear interpolation at position p (n - 1) of the sorted values.
 
-    The columns are unpivoted to ``(column, value)`` rows and range-sorted
-    once across the cluster; only the rows at the wanted ranks (at most two
-    per column and probability) come back.  Returns ``{column: [q...]}``.
+    Equal values are counted first, so a value that fills most of a column is one
+    row of the sort.  Running counts then tell which value stands at each wanted
+    position; only those (two per column and probability) come back.
+    Returns ``{column: [q...]}``.
     """
-    import math
-
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)])).alias("_e")
-    ).select("_e._c", "_e._v").filter(F.col("_v").isNotNull())
-    offsets, wanted, total = {}, set(), 0
-    for i, c in enumerate(columns):
-        offsets[i] = total
-        n = counts[c]
-        for p in probs:
-            if n:
-                pos = p * (n - 1)
-                wanted.update({total + math.floor(pos), total + math.ceil(pos)})
-        total += n
+    values = F.array(*[F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)])
+    counted = df.select(F.inline(values)).filter(F.col("_v").isNotNull()).groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    placed = checkpointed(counted.orderBy("_c", "_v").withColumn("_part", F.spark_partition_id()))
+    parts = placed.groupBy("_c", "_part").agg(F.sum("_n").alias("_rows"))
+    before = Window.partitionBy("_c").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_c", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_c", "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = placed.withColumn("_end", F.sum("_n").over(within)).join(offsets, ["_c", "_part"]).select(
+        "_c", "_v", (F.col("_offset") + F.col("_end")).alias("_end"), "_n"
+    )
+    sizes = {r["_c"]: r["_rows"] for r in parts.groupBy("_c").agg(F.sum("_rows").alias("_rows")).collect()}
+    positions = {(i, p): p * (n - 1) for i, n in sizes.items() for p in probs}
+    wanted = sorted({(i, at) for (i, _), x in positions.items() for at in (math.floor(x), math.ceil(x))})
     if not wanted:
         return {c: [None] * len(probs) for c in columns}
-    ranked = with_ordinal(long, ["_c", "_v"], "_g")
-    picked = {r["_g"]: r["_v"] for r in ranked.filter(F.col("_g").isin(sorted(wanted))).select("_g", "_v").collect()}
-    out = {}
-    for i, c in enumerate(columns):
-        n = counts[c]
-        vals = []
-        for p in probs:
-            if not n:
-                vals.append(None)
-                continue
-            pos = p * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            a, b = picked[offsets[i] + lo], picked[offsets[i] + hi]
-            vals.append(a + (b - a) * (pos - lo))
-        out[c] = vals
-    return out
+    asked = F.array(*[F.struct(F.lit(i).alias("c"), F.lit(at).cast("bigint").alias("at")) for i, at in wanted])
+    hits = ends.withColumn("_hits", F.filter(asked, lambda a: (
+        (a["c"] == F.col("_c")) & (a["at"] < F.col("_end")) & (a["at"] >= F.col("_end") - F.col("_n"))
+    )))
+    found = {(r["_c"], r["at"]): r["_v"] for r in hits.select("_c", "_v", F.explode("_hits.at").alias("at")).collect()}
+
+    def quantile(i, p):
+        if i not in sizes:
+            return None
+        x = positions[i, p]
+        low, high = found[i, math.floor(x)], found[i, math.ceil(x)]
+        return low + (high - low) * (x - math.floor(x))
+
+    return {c: [quantile(i, p) for p in probs] for i, c in enumerate(columns)}
 
 
 def describe_numeric(catalog: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:

@@ -125,6 +125,26 @@ def status_counts(docs: DataFrame, chart_store: DataFrame) -> DataFrame:
     )
 
 
+def track_history(docs: DataFrame, chart_store: DataFrame) -> DataFrame:
+    """Per playlist and track, its ranks and labels over all snapshots, ascending by snapshot.
+
+    A track listed more than once in a chart counts at its best rank.  One row
+    holds at most one element per snapshot of its playlist.
+    """
+    snaps = valid_snapshots(docs)
+    lists = snapshot_lists(docs).filter(F.col("track_id").isNotNull())
+    stored = stored_chart_items(chart_store).filter(F.col("track_id").isNotNull())
+    best = lists.groupBy("playlist_id", "snapshot_id", "track_id").agg(F.min("track_rank").alias("track_rank"))
+    olds = old_lists(snaps, best, stored).groupBy("snapshot_id", "track_id").agg(F.min("old_rank").alias("old_rank"))
+    labelled = diff(snaps, best, olds).join(snaps.select("snapshot_id", "fetched_at"), "snapshot_id")
+    steps = F.sort_array(F.collect_list(F.struct("snapshot_id", "fetched_at", "track_rank", "status")))
+    return labelled.groupBy("playlist_id", "track_id").agg(steps.alias("steps")).select(
+        "playlist_id", "track_id",
+        F.col("steps.snapshot_id").alias("snapshot_ids"), F.col("steps.fetched_at").alias("fetched_ats"),
+        F.col("steps.track_rank").alias("ranks"), F.col("steps.status").alias("labels"),
+    )
+
+
 def latest_charts(docs: DataFrame, chart_store: DataFrame) -> DataFrame:
     """The chart each playlist holds after all snapshots: the diff of its last valid snapshot.
 

@@ -117,12 +117,22 @@ def _means_by(df: DataFrame, label, vec_col: str, dim: int, k: int, prev_label=N
     return centers, counts, changed
 
 
+def _farthest_rows(data: DataFrame, vec_col: str, centers: np.ndarray, n: int) -> list:
+    """Up to ``n`` distinct rows that lie farthest from their nearest center, none that lie on one."""
+    away = F.least(*[_sq_dist_to(vec_col, c, centers.shape[1]) for c in centers])
+    far = data.select(vec_col, away.alias("_away")).filter(F.col("_away") > 1e-12).distinct()
+    return [r[0] for r in far.orderBy(F.col("_away").desc(), vec_col).limit(n).collect()]
+
+
 def fit_kmeans(df: DataFrame, vec_col: str, k: int, seed: int, max_iter: int = 300, start_iter: int = 30) -> np.ndarray:
     """Centroids of a k-means fixed point on the array column ``vec_col``.
 
     MLlib's k-means (k-means|| start with ``seed``) gives the start.  Lloyd
     steps then run as plain aggregations until no assignment changes, so the
-    returned centroids are exactly the means of the rows nearest to them.
+    returned centroids are exactly the means of the rows nearest to them; it is
+    an error if ``max_iter`` steps do not get there.  A cluster that runs empty
+    restarts at the row farthest from its centroid, so one stays empty only when
+    there are fewer than ``k`` distinct rows.
     Centroids are ordered by their first coordinate.
     """
     from pyspark.ml.clustering import KMeans
@@ -135,18 +145,23 @@ def fit_kmeans(df: DataFrame, vec_col: str, k: int, seed: int, max_iter: int = 3
             data.select(array_to_vector(vec_col).alias("_v"))
         )
         centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
+        # The start may hold fewer centers than asked for.
+        centers = np.array([*centers, *_farthest_rows(data, vec_col, centers, k - len(centers))])
         prev = None
-        steps = 0
-        for steps in range(1, max_iter + 1):
+        for _ in range(max_iter):
             label = nearest_center(vec_col, centers)
             prev_label = nearest_center(vec_col, prev) if prev is not None else None
             means, counts, changed = _means_by(data, label, vec_col, dim, len(centers), prev_label)
-            if prev is not None and changed == 0:
-                break
             empty = counts == 0
+            moved = _farthest_rows(data, vec_col, centers, int(empty.sum())) if empty.any() else []
+            if prev is not None and changed == 0 and not len(moved):
+                break
             means[empty] = centers[empty]
+            for place, row in zip(np.flatnonzero(empty), moved):
+                means[place] = row
             prev, centers = centers, means
-        fit_kmeans.last_steps = steps
+        else:
+            raise RuntimeError(f"k-means still changes after {max_iter} steps")
     finally:
         data.unpersist()
     return centers[np.argsort(centers[:, 0], kind="stable")]

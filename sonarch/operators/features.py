@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sonarch.operators.ordering import with_ordinal
 from sonarch.schemas import SCALED_FEATURES
 
 
@@ -56,21 +57,19 @@ def minmax_scale(df: DataFrame, cols: list[str] = SCALED_FEATURES) -> DataFrame:
     return df.withColumns(exprs)
 
 
-def genre_vocabulary(rows: DataFrame, max_size: int = 100_000) -> list[str]:
-    """Distinct non-null genres in code-point order; a model parameter of bounded size."""
-    vocab = rows.filter(F.col("genre").isNotNull()).select("genre").distinct()
-    values = [r.genre for r in vocab.orderBy("genre").limit(max_size + 1).collect()]
-    if len(values) > max_size:
-        raise ValueError(f"genre vocabulary exceeds {max_size} entries")
-    return values
+def genre_positions(rows: DataFrame) -> DataFrame:
+    """Distinct non-null genres with their position (from 0) in code-point order."""
+    genres = rows.filter(F.col("genre").isNotNull()).select("genre").distinct()
+    return with_ordinal(genres, ["genre"], "genre_position")
 
 
-def one_hot(rows: DataFrame, vocabulary: list[str], col: str = "genre", out_col: str = "genre_vector") -> DataFrame:
-    """One 0/1 element per vocabulary entry; a null value gives all zeros."""
-    vocab = F.array(*[F.lit(v) for v in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    return rows.withColumn(
-        out_col, F.transform(vocab, lambda g: F.when(F.col(col) == g, 1).otherwise(0))
-    )
+def one_hot(rows: DataFrame, positions: DataFrame, n_genres: int) -> DataFrame:
+    """``genre_vector``: one 0/1 element per listed genre; a null genre gives all zeros."""
+    all_positions = F.sequence(F.lit(0), F.lit(n_genres - 1)) if n_genres else F.array().cast("array<int>")
+    known = rows.join(positions, "genre", "left").withColumn("genre_position", F.coalesce("genre_position", F.lit(-1)))
+    return known.withColumn(
+        "genre_vector", F.transform(all_positions, lambda i: (i == F.col("genre_position")).cast("int"))
+    ).drop("genre_position")
 
 
 FEATURE_COLUMNS = ["unique_id", "artist_name", "track_name", "track_id"] + SCALED_FEATURES + ["genre"]

@@ -41,19 +41,24 @@ def flat_track(t: Column) -> list[Column]:
     ]
 
 
+def playlist_items(docs: DataFrame) -> DataFrame:
+    """The non-null track items of each valid playlist document with their position from 0."""
+    valid = with_valid_body(landed_once(docs, "snapshot_id"))
+    items = valid.select(
+        "snapshot_id", "playlist_id", "fetched_at",
+        F.posexplode(F.from_json("body", PLAYLIST_DOC).getField("tracks").getField("items")).alias("pos", "item"),
+    )
+    return items.filter(F.col("item").getField("track").isNotNull())
+
+
 def playlist_rows(docs: DataFrame) -> DataFrame:
     """One row per non-null track item of each valid playlist document.
 
     ``track_rank`` is the 1-based item position, counting null-track items,
     which are then skipped.  Null previews are kept.
     """
-    valid = with_valid_body(landed_once(docs, "snapshot_id"))
-    items = valid.select(
-        "snapshot_id", "playlist_id", "fetched_at",
-        F.posexplode(F.from_json("body", PLAYLIST_DOC).getField("tracks").getField("items")).alias("pos", "item"),
-    )
     t = F.col("item").getField("track")
-    return items.filter(t.isNotNull()).select(
+    return playlist_items(docs).select(
         "snapshot_id", "playlist_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("track_rank"), *flat_track(t)
     )
 
@@ -187,6 +192,49 @@ def merged_track_candidates(docs: DataFrame, lookups: DataFrame) -> DataFrame:
     return latest_per_key(rows, "track_id", order, TRACK_COLUMNS)
 
 
+def merged_artists(docs: DataFrame, lookups: DataFrame, store: DataFrame) -> DataFrame:
+    """Artists store after one upsert from artist lookups and first artists of tracks.
+
+    Artist lookups carry every detail, tracks only id and name.  The name comes
+    from the latest of them all; ties prefer artist lookups, then track lookups.
+    The details come from the latest artist lookup, else from the store.  Stored
+    rows travel through the same aggregation, so every source is read once.
+    """
+    details = [c for c in ARTIST_COLUMNS if c not in ("artist_id", "artist_name")]
+
+    def entries(df: DataFrame, source: int, stamp: str, document, position) -> DataFrame:
+        known = [F.col(c) if c in df.columns else F.lit(None).cast(store.schema[c].dataType).alias(c) for c in details]
+        place = F.struct(F.col(stamp).alias("at"), F.lit(source).alias("source"), document.alias("doc"), (-position).alias("first"))
+        return df.select("artist_id", "artist_name", F.struct(*known).alias("details"), place.alias("place"))
+
+    def first_artist(track: Column) -> list[Column]:
+        artist = F.get(track.getField("artists"), 0)
+        return [artist.getField("id").alias("artist_id"), artist.getField("name").alias("artist_name")]
+
+    response, position = F.col("response_id"), F.col("position")
+    of_tracks = track_entries(lookups).select("response_id", "fetched_at", "position", *first_artist(F.col("entry")))
+    items = playlist_items(docs)
+    of_playlists = items.select("snapshot_id", "fetched_at", "pos", *first_artist(F.col("item").getField("track")))
+    rows = (
+        entries(artist_rows(lookups), 3, "fetched_at", response, position)
+        .unionByName(entries(of_tracks, 2, "fetched_at", response, position))
+        .unionByName(entries(of_playlists, 1, "fetched_at", F.col("snapshot_id"), F.col("pos")))
+        .unionByName(entries(store, 0, "updated_at", F.lit(0).cast("bigint"), F.lit(0)))
+    ).filter(F.col("artist_id").isNotNull())
+    source, named = F.col("place.source"), F.struct("artist_name", F.col("place.at").alias("updated_at"))
+    merged = rows.groupBy("artist_id").agg(
+        F.max_by(named, F.when(source > 0, F.col("place"))).alias("fetched"),
+        F.max_by(named, F.when(source == 0, F.col("place"))).alias("stored"),
+        F.max_by("details", F.when(source == 3, F.col("place"))).alias("looked_up"),
+        F.max_by("details", F.when(source == 0, F.col("place"))).alias("stored_details"),
+    )
+    name, known = F.coalesce("fetched", "stored"), F.coalesce("looked_up", "stored_details")
+    return merged.select(
+        "artist_id", name["artist_name"].alias("artist_name"), *[known[c].alias(c) for c in details],
+        name["updated_at"].alias("updated_at"),
+    )
+
+
 def payload_batches(rows: DataFrame, id_col: str = "response_id") -> DataFrame:
     """Pack each response's flat rows into one ``{"payload": [...]}`` document.
 

@@ -158,6 +158,36 @@ def pair_cosine(valid: DataFrame, pairs: DataFrame | None = None, dim: int = DIM
     return j.select(F.col("position").cast("bigint"), "id_a", "id_b", cos.alias("cosine"))
 
 
+def feature_pair_cosine(features: DataFrame, pairs: DataFrame, columns: list[str]) -> DataFrame:
+    """Cosine of listed ``(position, id_a, id_b)`` rows of the features table.
+
+    ``audio_cosine`` compares ``columns``; ``full_cosine`` adds popularity and one
+    indicator per genre, of which two rows share one exactly if their genres are
+    equal.  0.0 when a norm is 0, null when an id does not exist.  The rows of
+    ``id_a`` are sent to every task, so few different ones must be listed.
+    """
+    def side(name: str) -> DataFrame:
+        audio = F.array(*[F.col(c).cast("double") for c in columns])
+        return features.select(F.col("unique_id").alias(f"id_{name}"), F.struct("popularity", "genre", audio.alias("audio")).alias(name))
+
+    def compare(dot, square_a, square_b):
+        norms = F.sqrt(square_a) * F.sqrt(square_b)
+        return F.when(F.isnull("a") | F.isnull("b"), F.lit(None)).when(norms == 0, F.lit(0.0)).otherwise(dot / norms)
+
+    def products(x: str, y: str):
+        audio = dot_unrolled(F.col(f"{x}.audio"), F.col(f"{y}.audio"), len(columns))
+        same_genre = F.coalesce((F.col(f"{x}.genre") == F.col(f"{y}.genre")).cast("double"), F.lit(0.0))
+        return audio, audio + F.col(f"{x}.popularity") * F.col(f"{y}.popularity") + same_genre
+
+    firsts = side("a").join(pairs.select("id_a").distinct(), "id_a", "left_semi")
+    rows = pairs.join(F.broadcast(firsts), "id_a", "left").join(side("b"), "id_b", "left")
+    (audio, full), (audio_a, full_a), (audio_b, full_b) = products("a", "b"), products("a", "a"), products("b", "b")
+    return rows.select(
+        F.col("position").cast("bigint"), "id_a", "id_b",
+        compare(audio, audio_a, audio_b).alias("audio_cosine"), compare(full, full_a, full_b).alias("full_cosine"),
+    )
+
+
 def seed_cluster_candidates(valid: DataFrame, seed_ids: list[int] | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Every valid vector sharing a cluster with each seed (the seed included).
 

@@ -120,8 +120,8 @@ def minmax_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 indicator per genre for every numbered line."""
     rows = numbered_lines(spark, data_dir)
-    vocab = feat.genre_vocabulary(rows)
-    return feat.one_hot(rows, vocab).select("unique_id", "genre", "genre_vector")
+    genres = feat.genre_positions(rows)
+    return feat.one_hot(rows, genres, genres.count()).select("unique_id", "genre", "genre_vector")
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from sonarch.schemas import ARTIST_COLUMNS, AUDIO_FEATURES, TRACK_COLUMNS
 from sonarch.sources.documents import quarantine_report
 from sonarch.sources.tables import (
     read_artist_store,
+    read_audio_features_store,
     read_catalog,
     read_chart_store,
     read_lookups,
@@ -85,6 +86,17 @@ def track_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.upsert(read_track_store(spark, data_dir), incoming, "track_id")
 
 
+def artist_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists store after one upsert from artist lookups and the first artists of tracks."""
+    docs, lookups = read_playlist_docs(spark, data_dir), read_lookups(spark, data_dir)
+    return ingest.merged_artists(docs, lookups, read_artist_store(spark, data_dir))
+
+
+def audio_features_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audio features store after upserting the latest looked-up features, each row as a whole."""
+    return ingest.upsert(read_audio_features_store(spark, data_dir), ingest_audio_features(spark, data_dir), "track_id")
+
+
 def upsert_payload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON upsert payload per track lookup response with rows."""
     return ingest.payload_batches(ingest.track_rows(read_lookups(spark, data_dir)))
@@ -154,6 +166,11 @@ def chart_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.status_counts(read_playlist_docs(spark, data_dir), read_chart_store(spark, data_dir))
 
 
+def chart_track_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks and movement labels of every playlist's tracks across all snapshots."""
+    return charts.track_history(read_playlist_docs(spark, data_dir), read_chart_store(spark, data_dir))
+
+
 def latest_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart each playlist holds after all snapshots."""
     return charts.latest_charts(read_playlist_docs(spark, data_dir), read_chart_store(spark, data_dir))

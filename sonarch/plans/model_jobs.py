@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from sonarch.operators import autoencoder as ae
 from sonarch.operators import embedding as emb
 from sonarch.operators import features as feat
-from sonarch.plans.catalog_jobs import numbered_lines, prepare_features
+from sonarch.plans.catalog_jobs import prepare_features
 from sonarch.schemas import AUDIO_FEATURES, SCALED_FEATURES
+from sonarch.session import checkpointed
 
 KMEANS_SEED = 44
 N_CLUSTERS = 6
@@ -17,7 +18,7 @@ N_CLUSTERS = 6
 
 def _pca(spark: SparkSession, data_dir: str):
     # The fit reads the features twice and scoring once more: checkpoint them once.
-    features = prepare_features(spark, data_dir).checkpoint(eager=True)
+    features = checkpointed(prepare_features(spark, data_dir))
     model = emb.fit_pca(features, AUDIO_FEATURES)
     return features, model
 
@@ -34,7 +35,8 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return emb.explained_variance_table(spark, model)
 
 
-def _clustered(spark: SparkSession, data_dir: str):
+def clustered_scores(spark: SparkSession, data_dir: str):
+    """Features with their 13 component ``scores`` and ``cluster``, and the cluster centers."""
     features, model = _pca(spark, data_dir)
     scored = emb.with_scores(features, model)
     centers = emb.fit_kmeans(scored, "scores", N_CLUSTERS, KMEANS_SEED)
@@ -43,13 +45,18 @@ def _clustered(spark: SparkSession, data_dir: str):
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six k-means clusters of the principal component scores, numbered by first coordinate."""
-    clustered, _ = _clustered(spark, data_dir)
+    clustered, _ = clustered_scores(spark, data_dir)
     return clustered.select("unique_id", "cluster")
 
 
 def catalog_embedding_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored embeddings: cluster, year_encoded and 6 components + year_encoded per row."""
-    clustered, _ = _clustered(spark, data_dir)
+    clustered, _ = clustered_scores(spark, data_dir)
+    return stored_embeddings(clustered)
+
+
+def stored_embeddings(clustered: DataFrame) -> DataFrame:
+    """The columns stored per row: the first 6 components and the year make the embedding."""
     embedding = F.concat(F.slice("scores", 1, 6), F.array(F.col("year_encoded")))
     return clustered.select("unique_id", "track_id", "cluster", "year_encoded", embedding.alias("embedding"))
 
@@ -58,6 +65,7 @@ def catalog_embedding_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EPOCHS = 10
 AE_SEED = 0
+LOSS_WEIGHTS = [2.0 if c in ("popularity", "year_encoded") else 1.0 for c in SCALED_FEATURES]
 
 
 def _feature_block() -> list[ae.Block]:
@@ -72,7 +80,7 @@ def _trained(spark: SparkSession, data_dir: str, blocks_fn=_feature_block, table
 
 
 def autoencoder_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-epoch loss of the d-8-4-2-4-8-d autoencoder, with the weights after each epoch."""
+    """Per-epoch loss of the d-8-4-2-4-8-d autoencoder, with the final weights."""
     _, blocks, weights, history = _trained(spark, data_dir)
     rows = [(e, b, loss) for e, b, loss in history]
     final = [(b.name, [float(x) for x in weights[b.name]]) for b in blocks]
@@ -82,11 +90,10 @@ def autoencoder_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ensemble_table(spark: SparkSession, data_dir: str):
-    rows = numbered_lines(spark, data_dir)
-    vocab = feat.genre_vocabulary(rows)
     features = prepare_features(spark, data_dir)
-    onehot = feat.one_hot(features, vocab)
-    genre_cols = [f"genre_{i}" for i in range(len(vocab))]
+    genres = feat.genre_positions(features)
+    genre_cols = [f"genre_{i}" for i in range(genres.count())]
+    onehot = feat.one_hot(features, genres, len(genre_cols))
     table = onehot.select("unique_id", *SCALED_FEATURES, *[F.get("genre_vector", i).alias(c) for i, c in enumerate(genre_cols)])
     blocks = [
         ae.Block("genres", genre_cols, ae.small_autoencoder_net(len(genre_cols), 32, 1)),
@@ -118,15 +125,15 @@ def ensemble_autoencoder_encode(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def reconstruction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean squared reconstruction error of the trained autoencoder over all cells."""
+    """Mean squared reconstruction error of the trained autoencoder over all cells, popularity and year doubled."""
     features, blocks, weights, _ = _trained(spark, data_dir)
-    return ae.reconstruction_loss(features, blocks, weights)
+    return ae.reconstruction_loss(features, blocks, weights, {"features": LOSS_WEIGHTS})
 
 
 def autoencoder_embedding_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autoencoder codes clustered into six groups; the first two code values are stored."""
     features, blocks, weights, _ = _trained(spark, data_dir)
-    codes = ae.encode_rows(features, "unique_id", blocks, weights).checkpoint(eager=True)
+    codes = checkpointed(ae.encode_rows(features, "unique_id", blocks, weights))
     centers = emb.fit_kmeans(codes, "code", N_CLUSTERS, KMEANS_SEED)
     clustered = emb.assign_clusters(codes, "code", centers)
     return clustered.select("unique_id", "cluster", F.slice("code", 1, 2).alias("embedding"))

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from sonarch.operators import catalog as cat
 from sonarch.operators import ingest
 from sonarch.operators import lookups as lk
+from sonarch.operators import sampling
 from sonarch.operators import search
 from sonarch.operators import vectors as vec
 from sonarch.plans import catalog_jobs as cj
 from sonarch.plans import model_jobs as mj
-from sonarch.schemas import ARTIST_STORE, TRACK_STORE
+from sonarch.schemas import ARTIST_STORE, AUDIO_FEATURES, AUDIO_FEATURES_STORE, TRACK_STORE
+from sonarch.session import checkpointed
 from sonarch.sources import files, versioned
 from sonarch.sources.documents import split_valid
-from sonarch.sources.tables import read_artist_store, read_catalog, read_lookups, read_playlist_docs, read_track_store, read_vectors
+from sonarch.sources.tables import read_artist_store, read_audio_features_store, read_catalog, read_lookups, read_playlist_docs, read_track_store, read_vectors
 
 
 def _current_store(spark: SparkSession, root: str, fallback: DataFrame, schema) -> DataFrame:
@@ -67,6 +69,45 @@ def ingest_artist_details_job(spark: SparkSession, data_dir: str, store_root: st
     return _upsert_job(spark, store_root, store, ingest.latest_lookup_artists(lookups), "artist_id", ARTIST_STORE, bad, quarantine)
 
 
+def _bad_bodies(docs: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Bodies of both sources that are not valid JSON, with their source and document id."""
+    columns = [F.col("fetched_at"), F.col("body")]
+    a = split_valid(docs)[1].select(F.lit("playlist_docs").alias("source"), F.col("snapshot_id").alias("document_id"), *columns)
+    b = split_valid(lookups)[1].select(F.lit("lookup_responses").alias("source"), F.col("response_id").alias("document_id"), *columns)
+    return a.unionByName(b)
+
+
+def track_store_merge_job(spark: SparkSession, data_dir: str, store_root: str, quarantine: str) -> int:
+    """Upsert tracks of playlists and lookups into a new version of the tracks table; returns the version."""
+    docs = ingest.landed_once(read_playlist_docs(spark, data_dir), "snapshot_id")
+    lookups = ingest.landed_once(read_lookups(spark, data_dir), "response_id")
+    store = _current_store(spark, store_root, read_track_store(spark, data_dir), TRACK_STORE)
+    incoming = ingest.merged_track_candidates(docs, lookups)
+    return _upsert_job(spark, store_root, store, incoming, "track_id", TRACK_STORE, _bad_bodies(docs, lookups), quarantine)
+
+
+def artist_store_merge_job(spark: SparkSession, data_dir: str, store_root: str, quarantine: str) -> int:
+    """Upsert artists of lookups, playlists and tracks into a new version of the artists table; returns the version."""
+    docs = ingest.landed_once(read_playlist_docs(spark, data_dir), "snapshot_id")
+    lookups = ingest.landed_once(read_lookups(spark, data_dir), "response_id")
+    store = _current_store(spark, store_root, read_artist_store(spark, data_dir), ARTIST_STORE)
+    merged = ingest.merged_artists(docs, lookups, store)
+    return _upsert_job(spark, store_root, store, merged, "artist_id", ARTIST_STORE, _bad_bodies(docs, lookups), quarantine)
+
+
+def audio_features_store_job(spark: SparkSession, data_dir: str, store_root: str, quarantine: str) -> int:
+    """Upsert looked-up audio features into a new version of their table; returns the version."""
+    lookups = ingest.landed_once(read_lookups(spark, data_dir), "response_id")
+    store = _current_store(spark, store_root, read_audio_features_store(spark, data_dir), AUDIO_FEATURES_STORE)
+    incoming = ingest.latest_audio_features(lookups)
+    return _upsert_job(spark, store_root, store, incoming, "track_id", AUDIO_FEATURES_STORE, split_valid(lookups)[1], quarantine)
+
+
+def autoencoder_embedding_job(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Write the autoencoder's embedding table by cluster."""
+    mj.autoencoder_embedding_build(spark, data_dir).write.mode("overwrite").partitionBy("cluster").parquet(out)
+
+
 def ingest_audio_features_job(spark: SparkSession, data_dir: str, table_path: str, quarantine: str) -> None:
     """Write the audio features table; a rerun replaces each track's row."""
     lookups = ingest.landed_once(read_lookups(spark, data_dir), "response_id")
@@ -97,19 +138,21 @@ def first_tracks_csv_job(spark: SparkSession, data_dir: str, path: str) -> None:
 
 def catalog_embedding_job(spark: SparkSession, data_dir: str, out: str) -> dict:
     """Write the embedding table by cluster, its CSV export and the quarantine; report fit quality."""
-    mj.catalog_embedding_build(spark, data_dir).write.mode("overwrite").partitionBy("cluster").parquet(f"{out}/embeddings")
+    clustered = checkpointed(mj.clustered_scores(spark, data_dir)[0])
+    mj.stored_embeddings(clustered).write.mode("overwrite").partitionBy("cluster").parquet(f"{out}/embeddings")
     table = spark.read.parquet(f"{out}/embeddings")
     export = table.select(
         "unique_id", "cluster", *[F.get("embedding", i).alias(f"feature_{i}") for i in range(6)], "year_encoded"
     )
     files.write_csv(export, f"{out}/embeddings_csv")
     cj.catalog_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
-    valid = table.select(F.col("unique_id").alias("vec_id"), "cluster", "embedding").withColumn(
-        "norm", F.lit(0.0)
+    scored = clustered.select(
+        F.col("unique_id").alias("vec_id"), "cluster", F.col("scores").alias("embedding"), F.lit(0.0).alias("norm")
     )
-    inertia = vec.cluster_inertia(valid).filter(F.col("cluster").isNull()).first()
-    sil = search.silhouette(valid).first()
-    return {"inertia": inertia["inertia"], "silhouette": sil["silhouette"], "rows": sil["n_rows"]}
+    total = vec.cluster_inertia(scored, dim=len(AUDIO_FEATURES)).filter(F.col("cluster").isNull()).first()
+    chosen = sampling.sample_per_group(scored.select("vec_id", "cluster"), "vec_id", "cluster", 5000, mj.KMEANS_SEED)
+    sil = search.silhouette(scored.join(chosen.select("vec_id"), "vec_id")).first()
+    return {"inertia": total["inertia"], "silhouette": sil["silhouette"], "rows": total["n_rows"]}
 
 
 def vector_table_job(spark: SparkSession, data_dir: str, out: str) -> None:

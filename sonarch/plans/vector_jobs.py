@@ -9,6 +9,9 @@ from sonarch.operators import catalog as cat
 from sonarch.operators import sampling
 from sonarch.operators import search
 from sonarch.operators import vectors as vec
+from sonarch.plans.catalog_jobs import prepare_features
+from sonarch.schemas import AUDIO_FEATURES
+from sonarch.session import checkpointed
 from sonarch.sources.tables import read_catalog, read_vectors
 
 SAMPLE_SEED = 44
@@ -154,3 +157,21 @@ def popularity_rerank_ascending(spark: SparkSession, data_dir: str, weight: floa
 def knn_l2_in_cluster(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
     """Every vector's k nearest vectors of its own cluster by squared distance (itself included)."""
     return search.knn_l2_in_cluster(valid_vectors(spark, data_dir), k)
+
+
+def silhouette_with_replacement(spark: SparkSession, data_dir: str, m: int = 20000, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Silhouette estimated on m draws with replacement, each draw a point of its own."""
+    valid = valid_vectors(spark, data_dir)
+    draws = sampling.sample_with_replacement(spark, valid, "vec_id", m, seed)
+    return search.silhouette(draws.withColumn("vec_id", F.col("draw_id")))
+
+
+def feature_pair_cosine(spark: SparkSession, data_dir: str, pairs: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Cosine of pairs of catalog rows on their features; default: row 0 with every row."""
+    features = checkpointed(prepare_features(spark, data_dir))
+    if pairs is None:
+        listed = features.select((F.col("unique_id") + 1).alias("position"), F.lit(0).cast("bigint").alias("id_a"), F.col("unique_id").alias("id_b"))
+    else:
+        rows = [(i + 1, a, b) for i, (a, b) in enumerate(pairs)]
+        listed = spark.createDataFrame(rows, "position bigint, id_a bigint, id_b bigint")
+    return search.feature_pair_cosine(features, listed, AUDIO_FEATURES)

@@ -109,7 +109,14 @@ ARTIST_STORE = T.StructType(
     ]
 )
 
+AUDIO_FEATURES_STORE = T.StructType(
+    [T.StructField("track_id", T.StringType())]
+    + [T.StructField(c, AUDIO_TYPES[c]) for c in AUDIO_FEATURES]
+    + [T.StructField("updated_at", T.TimestampType())]
+)
+
 TABLE_SCHEMAS = {
+    "audio_features_store": AUDIO_FEATURES_STORE,
     "catalog_tracks": CATALOG,
     "track_vectors": TRACK_VECTORS,
     "playlist_docs": PLAYLIST_DOCS,

@@ -50,3 +50,7 @@ def read_track_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_artist_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "artist_store")
+
+
+def read_audio_features_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "audio_features_store")
