@@ -9,6 +9,7 @@ request that downstream jobs already used.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -33,6 +34,12 @@ RESPONSE = T.StructType(
 )
 
 
+log = logging.getLogger(__name__)
+
+# Status of an attempt that ended in an exception.
+NO_RESPONSE = 0
+
+
 def request_batches(ids: DataFrame, id_col: str = "track_id", size: int = 50) -> DataFrame:
     """One row per batch: ``(batch_no, requested_ids)`` in id order, at most ``size`` ids each."""
     numbered = batches_of(ids.select(id_col).distinct(), id_col, size)
@@ -45,15 +52,18 @@ def _caller(fetch, endpoint: str, max_attempts: int, min_interval: float, retry_
     def run(batches):
         last_call = [0.0]
         for pdf in batches:
-            out = []
             for batch_no, ids in zip(pdf["batch_no"], pdf["requested_ids"]):
-                ids = list(ids)
+                ids, out = list(ids), []
                 for attempt in range(1, max_attempts + 1):
                     wait = last_call[0] + min_interval - time.monotonic()
                     if wait > 0:
                         sleep(wait)
                     last_call[0] = time.monotonic()
-                    status, body = fetch(ids)
+                    try:
+                        status, body = fetch(ids)
+                    except Exception as error:  # one broken call must not lose the responses of the others
+                        log.warning("lookup of batch %s failed: %s", batch_no, error)
+                        status, body = NO_RESPONSE, None
                     out.append((int(batch_no), endpoint, attempt, ids, int(status),
                                 datetime.now(timezone.utc), body if status == 200 else None))
                     if status == 200:
@@ -62,7 +72,7 @@ def _caller(fetch, endpoint: str, max_attempts: int, min_interval: float, retry_
                         on_unauthorized()
                     elif status == 429:
                         sleep(retry_wait)
-            yield pd.DataFrame(out, columns=RESPONSE.fieldNames())
+                yield pd.DataFrame(out, columns=RESPONSE.fieldNames())
 
     return run
 
@@ -80,6 +90,9 @@ def batched_lookup(
 ) -> DataFrame:
     """Call ``fetch`` once per batch attempt; up to ``max_attempts`` tries, success ends the loop.
 
+    A call that raises counts as a failed attempt with status 0.  The responses
+    of a batch leave the task before the next batch is sent.
+
     The partition count is fixed so the allowed request rate can be divided
     among the parallel callers: each waits ``partitions / rate`` seconds
     between its own calls.
