@@ -185,27 +185,31 @@ def _is_frame(node: Node, inside: bool) -> bool:
     return tag in _FRAME - ({"header"} if inside else set()) or bool(set(words) - ({"header"} if inside else set()))
 
 
-def judge(root: Node, least_pages: int = 3) -> dict[int, bool]:
-    """Whether each node of a wrapper (by its identity) holds content."""
-    nodes: list[Node] = []
+def _nodes(root: Node) -> list[Node]:
+    """The node and all below it, in page order."""
+    return [root, *(n for c in root.children for n in _nodes(c))]
 
-    def walk(n: Node) -> None:
-        nodes.append(n)
-        for c in n.children:
-            walk(c)
 
-    walk(root)
+def judge(root: Node, wrapper: Node | None = None, least_pages: int = 3) -> dict[int, bool]:
+    """Whether each node of a page (by its identity) holds content.
+
+    The wrapper tells which texts are constant and which nodes are mostly links.  Where the page's
+    main part lies is seen on the page itself, as pages of one host may be laid out differently.
+    """
+    nodes = _nodes(root)
+    known = {id(own): w for own, w in match(root, wrapper)[1]} if wrapper is not None else {}
     constant = lambda n: n.seen >= least_pages and 2 * n.same > n.seen
     # where even the longest text is constant, the pages are copies of one another and tell nothing about the template
-    copies = constant(max(nodes, key=lambda n: n.size / n.seen))
+    copies = wrapper is not None and constant(max(_nodes(wrapper), key=lambda n: n.size / n.seen))
     has_main = any(n.key.split(".")[0] in _MAIN for n in nodes)
     out = {}
 
     def decide(n: Node, inside: bool, frame: bool) -> None:
         inside = inside or n.key.split(".")[0] in _MAIN
         frame = frame or _is_frame(n, inside)
-        links = not inside and 2 * n.linked > n.size
-        out[id(n)] = not (frame or links or (constant(n) and not copies) or (has_main and not inside))
+        seen = known.get(id(n), n)
+        links = not inside and 2 * seen.linked > seen.size
+        out[id(n)] = not (frame or links or (constant(seen) and not copies) or (has_main and not inside))
         for c in n.children:
             decide(c, inside, frame)
 
@@ -218,10 +222,7 @@ def main_text(page: str | None, wrapper: Node | None) -> str:
     if not page:
         return ""
     root, blocks = parse(page)
-    content = judge(root)
-    if wrapper is not None:
-        known = judge(wrapper)
-        content |= {id(own): known[id(w)] for own, w in match(root, wrapper)[1]}
+    content = judge(root, wrapper)
     return "\n\n".join(text for node, text in blocks if content[id(node)])
 
 

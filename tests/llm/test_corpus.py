@@ -72,6 +72,13 @@ def test_wrapper_drops_constant_nodes_and_frame(spark):
     assert extract_text(table.limit(0), induce_wrappers(table.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("host", ["http://h.example/", None])
+def test_pages_with_and_without_an_article_share_a_host(spark, host):
+    bodies = [f"<article><p>text {k}</p></article><div>beside</div>" if k % 2 else f"<div><p>text {k}</p></div>" for k in range(8)]
+    table = spark.createDataFrame([(k, host and f"{host}{k}", b) for k, b in enumerate(bodies)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(table, induce_wrappers(table)).collect()} == {k: f"text {k}" for k in range(8)}
+
+
 def test_archives_round_trip_and_repeat_exactly(spark, tmp_dir):
     html = ["<p>é</p>", None, "same" * 50, "", "same" * 50, "last", "same" * 50]
     pages = spark.createDataFrame([(7 * k, None if k == 2 else f"http://x.example/ä b/{k}", h) for k, h in enumerate(html)], "page_id long, url string, html string")
