@@ -6,7 +6,8 @@ repeated node.  Trees of one host are aligned by simple tree matching, first
 within each input partition and then along a tree of merges, and the result is
 the host's wrapper.  A node whose text is the same on most of the aligned pages
 is template, a node whose text varies is content, unless it is part of the
-page's frame: by its element or class, or because it is mostly links.
+page's frame: by its element or class, or because it is mostly links.  A class
+never makes the page's article, or what contains it, part of the frame.
 
 To extract, each page is aligned with its host's wrapper, and the text of its
 content nodes is returned in page order.  Nodes that the wrapper lacks, as on a
@@ -43,12 +44,16 @@ _VOID = frozenset("area base col embed hr input link meta param source track".sp
 _CLOSES = {**dict.fromkeys(("p", "h1", "h2", "h3", "h4", "h5", "h6"), {"p"}), "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
            "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 _ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form header hr main menu nav ol pre section table ul".split())
-#: Elements, and words in a class, id or role, of a page's frame.
+#: Elements, and whole class names, ids or roles, of a page's frame.
 _FRAME = frozenset("nav footer header aside form menu button dialog".split())
 _FRAME_WORDS = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus "
                          "footer header login masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related reply "
-                         "replies respond search share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split())
+                         "replies respond search share sharing sidebar skip social sponsor sponsored subscribe toolbar widget "
+                         "ad-banner comment-list comments-area cookie-banner cookie-consent cookie-notice main-nav main-navigation nav-bar related-articles "
+                         "related-posts search-form share-buttons site-footer site-header site-navigation social-links".split())
 _MAIN = frozenset(("article", "main"))
+#: Elements that no class name makes part of the frame.
+_UNMARKED = _MAIN | {"html", "body"}
 
 
 class Node:
@@ -123,8 +128,8 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             while open_[-1][0] in ends:
                 open_.pop()
             if tag not in _VOID:
-                marks = " ".join(" ".join(m) for m in _MARKS.findall(attributes)).lower() if "=" in attributes else ""
-                words = sorted(set(re.findall(r"[a-z]+", marks)) & _FRAME_WORDS)
+                marks = " ".join(" ".join(m) for m in _MARKS.findall(attributes)).lower() if "=" in attributes and tag not in _UNMARKED else ""
+                words = sorted(set(marks.split()) & _FRAME_WORDS)
                 key, siblings = ".".join([tag, *words]), open_[-1][1].children
                 if not siblings or siblings[-1].key != key:
                     siblings.append(Node(key))
@@ -179,10 +184,29 @@ def merge(wrapper: Node, other: Node) -> None:
     take(other)
 
 
-def _is_frame(node: Node, inside: bool) -> bool:
-    """Part of the frame; a header within the article belongs to it."""
+def _is_frame(node: Node, inside: bool, around: bool) -> bool:
+    """Part of the frame; a header within the article belongs to it, and class names don't count ``around`` the article."""
     tag, *words = node.key.split(".")
-    return tag in _FRAME - ({"header"} if inside else set()) or bool(set(words) - ({"header"} if inside else set()))
+    own = {"header"} if inside else set()
+    return tag in _FRAME - own or (not around and bool(set(words) - own))
+
+
+def _around_main(root: Node) -> set[int]:
+    """Identities of the nodes that contain a main element or the page's first article; later ones may be comments or teasers."""
+    out, met = set(), False
+
+    def holds(n: Node) -> bool:
+        nonlocal met
+        tag = n.key.split(".")[0]
+        found = tag == "main" or (tag == "article" and not met)
+        met = met or tag == "article"
+        if any([holds(c) for c in n.children]):
+            out.add(id(n))
+            found = True
+        return found
+
+    holds(root)
+    return out
 
 
 def _nodes(root: Node) -> list[Node]:
@@ -202,11 +226,11 @@ def judge(root: Node, wrapper: Node | None = None, least_pages: int = 3) -> dict
     # where even the longest text is constant, the pages are copies of one another and tell nothing about the template
     copies = wrapper is not None and constant(max(_nodes(wrapper), key=lambda n: n.size / n.seen))
     has_main = any(n.key.split(".")[0] in _MAIN for n in nodes)
-    out = {}
+    around, out = _around_main(root), {}
 
     def decide(n: Node, inside: bool, frame: bool) -> None:
         inside = inside or n.key.split(".")[0] in _MAIN
-        frame = frame or _is_frame(n, inside)
+        frame = frame or _is_frame(n, inside, id(n) in around)
         seen = known.get(id(n), n)
         links = not inside and 2 * seen.linked > seen.size
         out[id(n)] = not (frame or links or (constant(seen) and not copies) or (has_main and not inside))

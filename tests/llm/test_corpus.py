@@ -9,7 +9,7 @@ import pytest
 from sonarch.llm.packing import pack_documents, plan_best_fit, sequences
 from sonarch.llm.piece_matching import encode_pieces
 from sonarch.llm.warc import read_archives, write_archives
-from sonarch.llm.wrapper import extract_text, induce_wrappers
+from sonarch.llm.wrapper import extract_text, induce_wrappers, main_text
 
 TEXTS = [None, "", "a", "Don't stop, Straße! ½ x²", "日本語 🙂 ok\n\n two  spaces", "word " * 700, "y" * 300, "<|endoftext|> ▁ z", "Don't stop, Straße! ½ x²"]
 
@@ -79,6 +79,18 @@ def test_pages_with_and_without_an_article_share_a_host(spark, host):
     assert {r.page_id: r.text for r in extract_text(table, induce_wrappers(table)).collect()} == {k: f"text {k}" for k in range(8)}
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single no-sidebar"><p>text</p></body>',
+    '<body class="search"><p>text</p><div class="wide Sidebar">frame</div></body>',
+    '<div class="content-with-comments"><p>text</p></div><div id="comments">frame</div>',
+    '<div class="search"><div><article class="share"><p>text</p></article></div></div><div class="related"><article>frame</article></div>',
+    '<div class="widget"><main><p>text</p><section class="comments"><p>frame</p></section></main></div>',
+    '<article><p>text</p><div class="comments"><article>frame</article></div></article>',
+])
+def test_class_names_never_hide_the_article(page):
+    assert main_text(page, None) == "text"
+
+
 def test_archives_round_trip_and_repeat_exactly(spark, tmp_dir):
     html = ["<p>é</p>", None, "same" * 50, "", "same" * 50, "last", "same" * 50]
     pages = spark.createDataFrame([(7 * k, None if k == 2 else f"http://x.example/ä b/{k}", h) for k, h in enumerate(html)], "page_id long, url string, html string")
