@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from sonarch.session import work_dir
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""", re.S)
+#: A quote delimits an attribute's value only where the value starts; elsewhere it is a character like any other.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^=>]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)?)*+)>|<[!?][^>]*>""", re.S)
 _MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is no text of the page.
 _HIDDEN = frozenset("script style template noscript textarea title select svg math iframe object canvas audio video".split())

@@ -91,6 +91,12 @@ def test_class_names_never_hide_the_article(page):
     assert main_text(page, None) == "text"
 
 
+@pytest.mark.parametrize("tag", ["<img alt=Bob's>", "<img alt=Bob's title='a > b'>", "<img alt = \"it's > that\">", "<img src=/x?a='b>", "<img it's>", "<img alt='>"])
+def test_only_quotes_around_a_value_hide_a_tag_end(tag):
+    # made-up markup, some of it malformed
+    assert main_text(f"<p>{tag}It is here and don\"t stop</p><p>more</p>", None) == "It is here and don\"t stop\n\nmore"
+
+
 def test_archives_round_trip_and_repeat_exactly(spark, tmp_dir):
     html = ["<p>é</p>", None, "same" * 50, "", "same" * 50, "last", "same" * 50]
     pages = spark.createDataFrame([(7 * k, None if k == 2 else f"http://x.example/ä b/{k}", h) for k, h in enumerate(html)], "page_id long, url string, html string")
