@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, data_dir)``, works on everything that the one
 before it kept, and is written as Parquet before the next one reads it.  All but
 the last return documents with the columns they came with.
+
+Every row is judged by itself, also where rows repeat a doc_id.  Of rows that
+repeat both doc_id and text, one stays.
 """
 
 from __future__ import annotations
@@ -19,31 +22,40 @@ from sonarch.llm.suffix_dedup import remove_repeats
 from sonarch.session import run_dir
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with their row's number as part of the id, which makes it unique and keeps the order of ids.
+
+    A stored table gives its rows the same numbers each time it is read.
+    """
+    return docs.withColumn("doc_id", F.struct("doc_id", F.monotonically_increasing_id().alias("row")))
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The documents whose keys are in ``kept``."""
+    return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept.select(F.col("doc_id.row").alias("_row")), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules; the trees learn from the labelled ones."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    return _only(docs, judge_quality(docs, train_quality(docs, labels)).where("kept"))
+    return _only(docs, judge_quality(_keyed(docs), train_quality(docs, labels)).where("kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _only(docs, dedup_exact(docs).where("kept"))
+    return _only(docs, dedup_exact(_keyed(docs)).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
-    return _only(docs, similar_groups(docs).where(F.col("component_id") == F.col("doc_id")))
+    return _only(docs, similar_groups(_keyed(docs)).where(F.col("component_id") == F.col("doc_id")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove long passages that occur elsewhere; a document of which nothing is left goes."""
-    left = remove_repeats(docs, with_text=True).where("n_removed < n_bytes or n_bytes = 0")
-    rest = docs.drop("text", "n_chars").join(left.select("doc_id", F.col("kept_text").alias("text")), "doc_id")
+    left = remove_repeats(_keyed(docs), with_text=True).where("n_removed < n_bytes or n_bytes = 0")
+    texts = left.select(F.col("doc_id.row").alias("_row"), F.col("kept_text").alias("text"))
+    rest = docs.withColumn("_row", F.monotonically_increasing_id()).drop("text", "n_chars").join(texts, "_row")
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
