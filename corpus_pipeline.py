@@ -5,7 +5,8 @@ before it kept, and is written as Parquet before the next one reads it.  All but
 the last return documents with the columns they came with.
 
 Every row is judged by itself, also where rows repeat a doc_id.  Of rows that
-repeat both doc_id and text, one stays.
+repeat both doc_id and text, one stays.  A null doc_id is an id like any other,
+smaller than all others.
 """
 
 from __future__ import annotations

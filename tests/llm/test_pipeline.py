@@ -2,13 +2,13 @@ from corpus_pipeline import STAGES
 
 
 def test_every_row_is_judged_by_itself_and_copies_leave_one(spark, prose, tmp_dir):
-    long, short = [prose(60) for _ in range(5)], prose(12)
-    stay = [(1, long[0]), (2, short), (3, long[1]), (3, long[2]), (4, long[3])]
-    rows = stay + [(1, long[0]), (1, long[0]), (2, short), (4, "too short")]
+    long, short = [prose(60) for _ in range(6)], prose(12)
+    stay = [(1, long[0]), (2, short), (3, long[1]), (3, long[2]), (4, long[3]), (None, long[4]), (None, long[5])]
+    rows = stay + [(1, long[0]), (1, long[0]), (2, short), (4, "too short"), (None, long[4])]
     spark.createDataFrame([(k, t, len(t)) for k, t in rows], "doc_id long, text string, n_chars long").write.parquet(f"{tmp_dir}/documents.parquet")
     spark.createDataFrame([(k, 1) for k in range(1, 5)], "doc_id long, quality int").write.parquet(f"{tmp_dir}/labels.parquet")
     docs = spark.read.parquet(f"{tmp_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES[:-1]):
         stage(spark, docs, tmp_dir).write.parquet(f"{tmp_dir}/{number}")
         docs = spark.read.parquet(f"{tmp_dir}/{number}")
-    assert sorted(map(tuple, docs.collect())) == sorted((k, t, len(t)) for k, t in stay)
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted([(k, t, len(t)) for k, t in stay], key=str)
