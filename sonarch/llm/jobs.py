@@ -94,5 +94,5 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_ids_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document encoded to sentence pieces and decoded again."""
-    return encode_pieces(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    """The sentence-piece ids of every document, and whether they decode to its text."""
+    return encode_pieces(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), with_ids=True)

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
+from sonarch.llm.jobs import piece_ids_of_documents
 from sonarch.llm.packing import pack_documents, plan_best_fit, sequences
 from sonarch.llm.piece_matching import encode_pieces
 from sonarch.llm.warc import read_archives, write_archives
@@ -60,6 +61,12 @@ def test_pieces_equal_the_library(spark, folder):
     assert all(np.frombuffer(r.ids, "<u4").tolist() == model.encode(TEXTS[r.doc_id] or "") and r.round_trip for r in rows) and len(rows) == len(TEXTS)
 
 
+def test_job_returns_the_piece_ids(spark, folder, tmp_dir):
+    spark.createDataFrame([*enumerate(TEXTS)], "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
+    rows = piece_ids_of_documents(spark, tmp_dir).collect()
+    assert len(rows) == len(TEXTS) and all(len(r.ids) == 4 * r.n_tokens and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
+
+
 def _page(nav, body):
     return f'<html><body><nav><a href="/">{nav}</a></nav><div class="x">Always here</div><div><h1>T &amp; {nav}</h1><p>{body}<br>end<p>more</div></body>'
 
