@@ -12,7 +12,9 @@ left behind by a lost executor keeps its temporary name and is never read.
 
 Of pages with equal payloads the one with the smallest page_id holds it and the
 others refer to it.  A null html is an empty payload and a null url leaves out
-the target; extra columns are ignored, and no pages give no files.
+the target; extra columns are ignored, and no pages give no files.  Pages with a
+null page_id are named by a digest of their url and payload, come in shards of
+their own and always hold their payloads.
 """
 
 from __future__ import annotations
@@ -45,11 +47,15 @@ def _sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def page_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One compressed record; a revisit keeps the HTTP headers but not the payload."""
+def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, repeat: int = 0) -> bytes:
+    """One compressed record; a revisit keeps the HTTP headers but not the payload.
+
+    ``repeat`` tells equal pages without an id apart.
+    """
+    name = f"page:{page_id}" if page_id is not None else f"sha1:{_sha1(repr(url).encode('utf-8', 'replace') + payload)}:{repeat}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {_DATE}"]
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:{name}>", f"WARC-Date: {_DATE}"]
     if url is not None:
         head.append(f"WARC-Target-URI: {quote(url, safe=''.join(map(chr, range(33, 127))))}")
     if refers_to is not None:
@@ -108,24 +114,30 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, f
     Payloads of fewer than ``least_bytes`` are stored each time they occur.
     """
     work_dir(pages.sparkSession)
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").where("page_id is not null")
-    bounds = shard_bounds(pages, shard_bytes)
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
+    named, unnamed = pages.where("page_id is not null"), pages.where("page_id is null")
+    bounds = shard_bounds(named, shard_bytes)
     shard = F.lit(0) if not bounds else F.size(F.filter(F.lit(bounds), lambda b: b <= F.col("page_id")))
+    more = -(-(unnamed.agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 500)).first()[0] or 0) // shard_bytes)
+    if more:
+        own = F.pmod(F.xxhash64("url", F.coalesce("html", F.lit(""))), F.lit(more)).cast("int")
+        shard = F.when(F.col("page_id").isNull(), own + len(bounds) + 1).otherwise(shard)
     # a page's reference comes just before the page itself
-    told = _references(pages, least_bytes).select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to", "digest")
+    told = _references(named, least_bytes).select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to", "digest")
     rows = (pages.withColumn("refers_to", F.lit(None).cast("long")).withColumn("digest", F.lit(None).cast("binary")).unionByName(told)
-            .withColumn("shard", shard).repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard", "page_id", F.col("refers_to").isNull(), "url", "html"))
+            .withColumn("shard", shard).repartition(len(bounds) + 1 + more, "shard").sortWithinPartitions("shard", "page_id", F.col("refers_to").isNull(), "url", "html"))
     names = ["file", "staged", "records", "size", "first_id", "last_id", "sha256"]
+    kinds = [pa.string(), pa.string(), *[pa.int64()] * 4, pa.string()]
     shape = "file string, staged string, records long, size long, first_id long, last_id long, sha256 string"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _storage(folder)
         attempt = TaskContext.get().taskAttemptId()
-        out, about, check, at, serial, told = None, [], None, None, 0, {}
+        out, about, check, at, serial, told, last, repeat = None, [], None, None, 0, {}, None, 0
 
         def close() -> pa.RecordBatch:
             out.close()
-            return pa.RecordBatch.from_arrays([pa.array([x]) for x in (*about, check.hexdigest())], names)
+            return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip((*about, check.hexdigest()), kinds)], names)
 
         for b in batches:
             for page_id, url, html, refers_to, digest, shard in zip(*(c.to_pylist() for c in b.columns)):
@@ -134,7 +146,11 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, f
                     continue
                 payload = (html or "").encode()
                 _, known = told.get(hashlib.sha1(payload).digest(), (None, None))
-                if told and max(told.values())[0] < page_id:
+                if page_id is None:
+                    told, known = {}, None
+                    repeat = repeat + 1 if last == (url, payload) else 0
+                    last = url, payload
+                elif told and max(told.values())[0] < page_id:
                     told, known = {}, None
                 if out is not None and (shard != at or about[3] >= file_bytes):
                     yield close()
@@ -143,7 +159,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, f
                     at, name = shard, f"pages-{shard:06d}-{serial:04d}.warc.gz"
                     about, check = [name, f"_{attempt}-{name}", 0, 0, page_id, page_id], hashlib.sha256()
                     out = store.open_output_stream(f"{root}/{about[1]}", compression=None)
-                record = page_record(page_id, url, payload, known)
+                record = page_record(page_id, url, payload, known, repeat)
                 out.write(record)
                 check.update(record)
                 about[2:4], about[5] = [about[2] + 1, about[3] + len(record)], page_id
@@ -192,7 +208,7 @@ def read_archives(spark: SparkSession, folder: str, with_html: bool = False) ->
         store, root = _storage(folder)
         kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
         names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"]
-        page = lambda uri: int(uri[10:-1]) if uri else None
+        page = lambda uri: int(uri[10:-1]) if uri and uri.startswith("<urn:page:") else None
         for b in batches:
             for name in b.column(0).to_pylist():
                 with store.open_input_stream(f"{root}/{name}", compression=None) as file:

@@ -118,3 +118,10 @@ def test_archives_round_trip_and_repeat_exactly(spark, tmp_dir):
         assert rows[7 * k].html == (h if holder == 7 * k else None)
     write_archives(pages.limit(0), f"{tmp_dir}/c")
     assert read_archives(spark, f"{tmp_dir}/c").count() == 0
+
+
+def test_pages_without_an_id_are_archived_too(spark, tmp_dir):
+    pages = [(1, "http://x.example/", "a"), (None, "http://x.example/", "a"), (None, "http://x.example/", "a"), (None, None, None), (None, None, "b" * 900)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), tmp_dir, shard_bytes=1500)
+    rows = read_archives(spark, tmp_dir, with_html=True).collect()
+    assert sorted(((r.page_id, r.url, r.html) for r in rows), key=str) == sorted(((k, u, h or "") for k, u, h in pages), key=str)
