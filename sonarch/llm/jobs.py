@@ -1,7 +1,7 @@
 """Jobs that run one training-data operator over a whole landed table.
 
 Each takes ``(spark, data_dir)``; ``data_dir`` holds ``documents.parquet``,
-``pages.parquet`` and ``labels.parquet``.
+``pages.parquet``, ``labels.parquet`` and ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from sonarch.llm.piece_matching import encode_pieces
 from sonarch.llm.quality_trees import judge_quality, train_quality
 from sonarch.llm.suffix_dedup import remove_repeats
 from sonarch.llm.toxicity import score_toxicity, train_toxicity
+from sonarch.llm.virtual_slots import edit_map, read_map, shard_records, slot_records, write_map
 from sonarch.llm.warc import read_archives, write_archives
+from sonarch.llm.whitening import fit_whitening, identity_error, whiten
 from sonarch.llm.wrapper import extract_text, induce_wrappers
 from sonarch.session import run_dir
 
@@ -96,3 +98,27 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentence-piece ids of every document, and whether they decode to its text."""
     return encode_pieces(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), with_ids=True)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Shard and place in it of every document, with near equal bytes in all shards."""
+    folder = run_dir(spark, "shards")
+    slot_records(_table(spark, data_dir, "documents")).write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
+    write_map(edit_map(records, shards), f"{folder}/map", version=1)
+    placed = shard_records(records, read_map(spark, f"{folder}/map", version=1))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("long").alias("slot"),
+                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first eight components of all, in standard deviations, one row per component."""
+    vectors, folder = _table(spark, data_dir, "embeddings"), run_dir(spark, "whitened")
+    model = fit_whitening(vectors, many=8)
+    whiten(vectors, model).write.parquet(f"{folder}/vectors")
+    whitened = spark.read.parquet(f"{folder}/vectors")
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    long = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened"))
+    return long.select("vec_id", (F.col("k") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                       F.col("deviation").try_cast("long").alias("deviation"), "whitened", F.get(shares, "k").alias("explained"),
+                       F.lit(identity_error(whitened, len(model.variances))).alias("identity_error"), F.col("deviation").alias("exact_deviation"))
