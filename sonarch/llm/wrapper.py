@@ -7,13 +7,16 @@ within each input partition and then along a tree of merges, and the result is
 the host's wrapper.  A node whose text is the same on most of the aligned pages
 is template, a node whose text varies is content, unless it is part of the
 page's frame: by its element or class, or because it is mostly links.  A class
-never makes the page's article, or what contains it, part of the frame.
+never makes the page's article, or what contains it, part of the frame, and
+neither does a form around the article or most of the page's text.  Within an
+article only the frame rules count, as articles may share a heading or a list.
 
 To extract, each page is aligned with its host's wrapper, and the text of its
 content nodes is returned in page order.  Nodes that the wrapper lacks, as on a
 host with a single page, are judged by the frame rules alone.
 
-A null or empty html has empty text.  Repeated pages count once in a partition.
+A null or empty html has empty text.  Pages may be of any length and nested to
+any depth: trees are walked in loops, and time grows with the page.  Repeated pages count once in a partition.
 Unclosed elements end with their parent or where the next block starts.  Extra
 columns are ignored and an empty table gives no rows.
 """
@@ -24,7 +27,8 @@ import html as entities
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Generator, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,9 +38,13 @@ from sonarch.session import work_dir
 
 #: A quote delimits an attribute's value only where the value starts; elsewhere it is a character like any other.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^=>]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)?)*+)>|<[!?][^>]*>""", re.S)
+#: The same without quotes, for the rest of a page in which a quoted value swallows the last tag end.
+_PLAIN_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S)
+_TAG_START = re.compile(r"</?[a-zA-Z]")
 _MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is no text of the page.
 _HIDDEN = frozenset("script style template noscript textarea title select svg math iframe object canvas audio video".split())
+_HIDDEN_ENDS = {tag: re.compile(f"</{tag}", re.I | re.A) for tag in _HIDDEN}
 #: Elements that stand within a line of text.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
@@ -65,20 +73,39 @@ class Node:
     def __init__(self, key: str, children: list[Node] | None = None, text: int = 0, seen: int = 1, same: int = 1, size: int = 0, linked: int = 0):
         self.key, self.children, self.text, self.seen, self.same, self.size, self.linked = key, children or [], text, seen, same, size, linked
 
-    def pack(self) -> list:
-        return [self.key, [c.pack() for c in self.children], self.text, self.seen, self.same, self.size, self.linked]
+    def all(self) -> list[Node]:
+        """The node and all below it, in page order."""
+        out, left = [], [self]
+        while left:
+            out.append(left.pop())
+            left += reversed(out[-1].children)
+        return out
+
+    def pack(self) -> str:
+        return json.dumps([[n.key, len(n.children), n.text, n.seen, n.same, n.size, n.linked] for n in self.all()])
 
     @staticmethod
-    def unpack(row: list) -> Node:
-        return Node(row[0], [Node.unpack(c) for c in row[1]], *row[2:])
+    def unpack(packed: str) -> Node:
+        rows = json.loads(packed)
+        nodes = [Node(key, None, *counts) for key, _, *counts in rows]
+        open_ = []  # nodes that still lack children, and how many
+        for node, (_, children, *_) in zip(nodes, rows):
+            if open_:
+                open_[-1][0].children.append(node)
+                open_[-1][1] -= 1
+                if not open_[-1][1]:
+                    open_.pop()
+            if children:
+                open_.append([node, children])
+        return nodes[0]
 
 
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The folded tree of a page, and its blocks of text in order, each with its node."""
     root = Node("")
-    open_, blocks, run = [("", root)], [], []
-    links = linked = at = 0
-    lowered = None
+    open_, names, blocks, run = [("", root)], Counter(), [], []
+    links = linked = at = start = 0
+    last, pattern = page.rfind(">"), _TOKEN
 
     def end_block() -> None:
         nonlocal linked
@@ -99,35 +126,45 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             run.append(piece)
             linked += len(piece) if links else 0
 
-    while token := _TOKEN.search(page, at):
-        add(page[at : token.start()])
+    # after the last tag end, only a comment that runs to the end of the page can follow
+    while (start := page.find("<" if start <= last else "<!--", start)) >= 0:
+        token = pattern.match(page, start)
+        if token is None:
+            if pattern is _TOKEN and _TAG_START.match(page, start):
+                pattern = _PLAIN_TOKEN
+            else:
+                start += 1
+            continue
+        add(page[at:start])
         at, (closing, tag, attributes) = token.end(), token.groups()
+        start = at
         if tag is None:
             continue
         tag = tag.lower()
         if tag in _HIDDEN:
             if not closing and not attributes.endswith("/"):
-                lowered = lowered or page.lower() if len(page.lower()) == len(page) else page
-                end = lowered.find(f"</{tag}", at)
-                at = len(page) if end < 0 else end
+                end = _HIDDEN_ENDS[tag].search(page, at)
+                at = start = end.start() if end else len(page)
         elif tag in _INLINE:
             if tag == "br":
                 add(" ")
             elif tag == "a":
                 links = not closing
         elif closing:
-            names = [name for name, _ in open_]
-            if tag in names:
+            if names[tag]:
                 end_block()
-                while open_.pop()[0] != tag:
-                    pass
+                while True:
+                    name, _ = open_.pop()
+                    names[name] -= 1
+                    if name == tag:
+                        break
                 links = 0
         else:
             end_block()
             links = 0
             ends = _CLOSES.get(tag, {"p"} if tag in _ENDS_P else ())
             while open_[-1][0] in ends:
-                open_.pop()
+                names[open_.pop()[0]] -= 1
             if tag not in _VOID:
                 marks = " ".join(" ".join(m) for m in _MARKS.findall(attributes)).lower() if "=" in attributes and tag not in _UNMARKED else ""
                 words = sorted(set(marks.split()) & _FRAME_WORDS)
@@ -135,36 +172,58 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
                 if not siblings or siblings[-1].key != key:
                     siblings.append(Node(key))
                 open_.append((tag, siblings[-1]))
+                names[tag] += 1
     add(page[at:])
     end_block()
     return root, blocks
 
 
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most pairs of equal nodes that keep order and descent."""
+def _align(a: Node, b: Node) -> Generator[Generator, tuple, tuple]:
+    """Simple tree matching as steps: yields the alignments of children that it needs, and returns size and nested pairs."""
     if a.key != b.key:
-        return 0, []
+        return 0, None
     if [c.key for c in a.children] == [c.key for c in b.children]:
-        found = [match(x, y) for x, y in zip(a.children, b.children)]
-        return 1 + sum(n for n, _ in found), [(a, b), *(p for _, ps in found for p in ps)]
+        size, below = 1, []
+        for x, y in zip(a.children, b.children):
+            n, pairs = yield _align(x, y)
+            size += n
+            below.append(pairs)
+        return size, (a, b, below)
     best = [[(0, [])] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
     for i, x in enumerate(a.children):
         for j, y in enumerate(b.children):
-            n, pairs = match(x, y)
             options = [best[i][j + 1], best[i + 1][j]]
-            if n:
-                options.append((best[i][j][0] + n, best[i][j][1] + pairs))
+            if x.key == y.key:
+                n, pairs = yield _align(x, y)
+                options.append((best[i][j][0] + n, [*best[i][j][1], pairs]))
             best[i + 1][j + 1] = max(options, key=lambda o: o[0])
-    n, pairs = best[-1][-1]
-    return n + 1, [(a, b), *pairs]
+    size, below = best[-1][-1]
+    return size + 1, (a, b, below)
+
+
+def match(a: Node, b: Node) -> list[tuple[Node, Node]]:
+    """The most pairs of equal nodes that keep order and descent."""
+    steps, value = [_align(a, b)], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(value))
+            value = None
+        except StopIteration as end:
+            steps.pop()
+            value = end.value
+    out, left = [], [value[1]] if value[1] else []
+    while left:
+        x, y, below = left.pop()
+        out.append((x, y))
+        left += below
+    return out
 
 
 def merge(wrapper: Node, other: Node) -> None:
     """Align two trees and add the counts and new nodes of the other one to the wrapper."""
-    partner = {id(o): w for w, o in match(wrapper, other)[1]}
-
-    def take(o: Node) -> None:
-        w = partner[id(o)]
+    pairs = match(wrapper, other)
+    partner = {id(o): w for w, o in pairs}
+    for w, o in pairs:
         # the most frequent text, by majority vote
         if w.text == o.text:
             w.same += o.same
@@ -176,43 +235,38 @@ def merge(wrapper: Node, other: Node) -> None:
         after = 0
         for c in o.children:
             if id(c) in partner:
-                take(c)
                 after = next(k for k, x in enumerate(w.children) if x is partner[id(c)]) + 1
             else:
                 w.children.insert(after, c)
                 after += 1
 
-    take(other)
 
+def _is_frame(node: Node, inside: bool, around: bool, most: bool) -> bool:
+    """Part of the frame, by its element or class names.
 
-def _is_frame(node: Node, inside: bool, around: bool) -> bool:
-    """Part of the frame; a header within the article belongs to it, and class names don't count ``around`` the article."""
+    A header within the article belongs to it.  Class names don't count ``around`` the article, and a
+    form doesn't there or where it holds ``most`` of the text.
+    """
     tag, *words = node.key.split(".")
-    own = {"header"} if inside else set()
+    own = {"header"} if inside else {"form"} if around or most else set()
     return tag in _FRAME - own or (not around and bool(set(words) - own))
 
 
-def _around_main(root: Node) -> set[int]:
-    """Identities of the nodes that contain a main element or the page's first article; later ones may be comments or teasers."""
-    out, met = set(), False
-
-    def holds(n: Node) -> bool:
-        nonlocal met
-        tag = n.key.split(".")[0]
-        found = tag == "main" or (tag == "article" and not met)
-        met = met or tag == "article"
-        if any([holds(c) for c in n.children]):
-            out.add(id(n))
-            found = True
-        return found
+def _holders(nodes: list[Node]) -> tuple[set[int], set[int]]:
+    """Identities of the nodes around a main element or the page's first article, and of those with most of the text.
 
-    holds(root)
-    return out
-
-
-def _nodes(root: Node) -> list[Node]:
-    """The node and all below it, in page order."""
-    return [root, *(n for c in root.children for n in _nodes(c))]
+    Later articles may be comments or teasers.
+    """
+    tags = [n.key.split(".")[0] for n in nodes]
+    first = tags.index("article") if "article" in tags else None
+    holds = {id(n) for k, (n, tag) in enumerate(zip(nodes, tags)) if tag == "main" or k == first}
+    around, size = set(), {id(n): n.size for n in nodes}
+    for n in reversed(nodes):  # children before their parents
+        size[id(n)] += sum(size[id(c)] for c in n.children)
+        if any(id(c) in holds for c in n.children):
+            around.add(id(n))
+            holds.add(id(n))
+    return around, {key for key, own in size.items() if 2 * own > size[id(nodes[0])]}
 
 
 def judge(root: Node, wrapper: Node | None = None, least_pages: int = 3) -> dict[int, bool]:
@@ -221,24 +275,21 @@ def judge(root: Node, wrapper: Node | None = None, least_pages: int = 3) -> dict
     The wrapper tells which texts are constant and which nodes are mostly links.  Where the page's
     main part lies is seen on the page itself, as pages of one host may be laid out differently.
     """
-    nodes = _nodes(root)
-    known = {id(own): w for own, w in match(root, wrapper)[1]} if wrapper is not None else {}
+    nodes = root.all()
+    known = {id(own): w for own, w in match(root, wrapper)} if wrapper is not None else {}
     constant = lambda n: n.seen >= least_pages and 2 * n.same > n.seen
     # where even the longest text is constant, the pages are copies of one another and tell nothing about the template
-    copies = wrapper is not None and constant(max(_nodes(wrapper), key=lambda n: n.size / n.seen))
+    copies = wrapper is not None and constant(max(wrapper.all(), key=lambda n: n.size / n.seen))
     has_main = any(n.key.split(".")[0] in _MAIN for n in nodes)
-    around, out = _around_main(root), {}
-
-    def decide(n: Node, inside: bool, frame: bool) -> None:
+    (around, most), out, above = _holders(nodes), {}, {id(root): (False, False)}
+    for n in nodes:
+        inside, frame = above[id(n)]
         inside = inside or n.key.split(".")[0] in _MAIN
-        frame = frame or _is_frame(n, inside, id(n) in around)
+        frame = frame or _is_frame(n, inside, id(n) in around, id(n) in most)
         seen = known.get(id(n), n)
-        links = not inside and 2 * seen.linked > seen.size
-        out[id(n)] = not (frame or links or (constant(seen) and not copies) or (has_main and not inside))
-        for c in n.children:
-            decide(c, inside, frame)
-
-    decide(root, False, False)
+        template = 2 * seen.linked > seen.size or (constant(seen) and not copies)
+        out[id(n)] = not (frame or (not inside and (template or has_main)))
+        above.update((id(c), (inside, frame)) for c in n.children)
     return out
 
 
@@ -271,14 +322,14 @@ def induce_wrappers(pages: DataFrame, fan_in: int = 64) -> DataFrame:
                     seen.add((host, key))
                     tree = parse(page)[0]
                     merge(wrappers[host], tree) if host in wrappers else wrappers.update({host: tree})
-        yield pa.RecordBatch.from_arrays([pa.array([*wrappers], pa.string()), pa.array([json.dumps(w.pack()) for w in wrappers.values()], pa.string())], ["host", "wrapper"])
+        yield pa.RecordBatch.from_arrays([pa.array([*wrappers], pa.string()), pa.array([w.pack() for w in wrappers.values()], pa.string())], ["host", "wrapper"])
 
     def join(table: pa.Table) -> pa.Table:
         trees = sorted(table.column("wrapper").to_pylist())
-        wrapper = Node.unpack(json.loads(trees[0]))
+        wrapper = Node.unpack(trees[0])
         for t in trees[1:]:
-            merge(wrapper, Node.unpack(json.loads(t)))
-        return pa.table({"host": [table.column("host")[0].as_py()], "wrapper": [json.dumps(wrapper.pack())]})
+            merge(wrapper, Node.unpack(t))
+        return pa.table({"host": [table.column("host")[0].as_py()], "wrapper": [wrapper.pack()]})
 
     shape = "host string, wrapper string"
     first = pages.select(_host(), "html").mapInArrow(start, shape)
@@ -300,7 +351,7 @@ def extract_text(pages: DataFrame, wrappers: DataFrame, broadcast_bytes: int = 3
                 if packed not in known:
                     if len(known) > 10_000:
                         known = {None: None}
-                    known[packed] = Node.unpack(json.loads(packed))
+                    known[packed] = Node.unpack(packed)
                 texts.append(main_text(page, known[packed]))
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                                              ["page_id", "url", "text", "n_chars"])

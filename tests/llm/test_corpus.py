@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ from sonarch.llm.jobs import piece_ids_of_documents
 from sonarch.llm.packing import pack_documents, plan_best_fit, sequences
 from sonarch.llm.piece_matching import encode_pieces
 from sonarch.llm.warc import read_archives, write_archives
-from sonarch.llm.wrapper import extract_text, induce_wrappers, main_text
+from sonarch.llm.wrapper import Node, extract_text, induce_wrappers, main_text, merge, parse
 
 TEXTS = [None, "", "a", "Don't stop, Straße! ½ x²", "日本語 🙂 ok\n\n two  spaces", "word " * 700, "y" * 300, "<|endoftext|> ▁ z", "Don't stop, Straße! ½ x²"]
 
@@ -104,6 +105,32 @@ def test_only_quotes_around_a_value_hide_a_tag_end(tag):
     assert main_text(f"<p>{tag}It is here and don\"t stop</p><p>more</p>", None) == "It is here and don\"t stop\n\nmore"
 
 
+def test_articles_keep_a_heading_that_they_share(spark):
+    pages = [(k, f"http://h.example/{k}", f"<div>Always here</div><article><h2>Summary</h2><p>text {k} and more</p><aside>frame</aside></article>") for k in range(8)]
+    table = spark.createDataFrame([(*page, "x", "y") for page in pages], "page_id long, url string, html string, host string, wrapper string")
+    assert {r.page_id: r.text for r in extract_text(table, induce_wrappers(table)).collect()} == {k: f"Summary\n\ntext {k} and more" for k in range(8)}
+
+
+@pytest.mark.parametrize("page", [
+    "<nav>frame</nav><form><article><p>text</p></article></form><form>frame</form>",
+    "<form><nav>frame</nav><div><p>text</p></div></form>",
+    "<div>" * 3000 + "<p>text",
+    "<p>text</p><script>İ</SCRIPT>",
+    "<b>İ</b><script>hidden</SCRIPT><p>text</p>",
+])
+def test_odd_markup_keeps_the_text(page):
+    wrapper = Node.unpack(parse(page)[0].pack())
+    merge(wrapper, parse(page)[0])
+    assert main_text(page, None).endswith("text") and "frame" not in main_text(page, wrapper) and wrapper.seen == 2
+
+
+def test_tags_without_an_end_take_time_in_proportion():
+    for page in ("<a " * 200_000, "<a " * 200_000 + 'b=">"', "<!x" * 200_000, "<p>" + "<a b='" * 200_000):
+        start = time.process_time()
+        parse(page)
+        assert time.process_time() - start < 5
+
+
 def test_archives_round_trip_and_repeat_exactly(spark, tmp_dir):
     html = ["<p>é</p>", None, "same" * 50, "", "same" * 50, "last", "same" * 50]
     pages = spark.createDataFrame([(7 * k, None if k == 2 else f"http://x.example/ä b/{k}", h) for k, h in enumerate(html)], "page_id long, url string, html string")
