@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage takes ``(spark, docs, data_dir)``, works on everything that the one
-before it kept, and is written as Parquet before the next one reads it.  All but
+Each stage takes ``(spark, docs, data_dir)``, where ``docs`` is a stored Parquet
+table as read.  It works on everything that the stage before it kept, and its
+result is stored before the next one reads it.  All but
 the last return documents with the columns they came with.
 
 Every row is judged by itself, also where rows repeat a doc_id.  Of rows that
@@ -11,7 +12,7 @@ smaller than all others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonarch.llm.exact_dedup import dedup_exact
@@ -23,17 +24,20 @@ from sonarch.llm.suffix_dedup import remove_repeats
 from sonarch.session import run_dir
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with their row's number as part of the id, which makes it unique and keeps the order of ids.
+def _key() -> Column:
+    """A stored row's file and its number in it, which stay the same however the files are split among tasks."""
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
 
-    A stored table gives its rows the same numbers each time it is read.
-    """
-    return docs.withColumn("doc_id", F.struct("doc_id", F.monotonically_increasing_id().alias("row")))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with the row's key as part of the id, which makes it unique and keeps the order of ids."""
+    return docs.withColumn("doc_id", F.struct("doc_id", _key().alias("key")))
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose keys are in ``kept``."""
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept.select(F.col("doc_id.row").alias("_row")), "_row", "left_semi").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), _key().alias("key"))
+    return rows.join(kept.select("doc_id.key"), "key", "left_semi").select("doc.*")
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,9 +59,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove long passages that occur elsewhere; a document of which nothing is left goes."""
     left = remove_repeats(_keyed(docs), with_text=True).where("n_removed < n_bytes or n_bytes = 0")
-    texts = left.select(F.col("doc_id.row").alias("_row"), F.col("kept_text").alias("text"))
-    rest = docs.withColumn("_row", F.monotonically_increasing_id()).drop("text", "n_chars").join(texts, "_row")
-    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), _key().alias("key")).join(left.select("doc_id.key", "kept_text"), "key")
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast(docs.schema["n_chars"].dataType)}
+    return rows.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
