@@ -124,10 +124,10 @@ def _farthest_rows(data: DataFrame, vec_col: str, centers: np.ndarray, n: int) -
     return [r[0] for r in far.orderBy(F.col("_away").desc(), vec_col).limit(n).collect()]
 
 
-def fit_kmeans(df: DataFrame, vec_col: str, k: int, seed: int, max_iter: int = 300, start_iter: int = 30) -> np.ndarray:
+def fit_kmeans(df: DataFrame, vec_col: str, k: int, seed: int, max_iter: int = 300, start_iter: int = 1000) -> np.ndarray:
     """Centroids of a k-means fixed point on the array column ``vec_col``.
 
-    MLlib's k-means (k-means|| start with ``seed``) gives the start.  Lloyd
+    MLlib's k-means (k-means|| start with ``seed``) runs until its centroids hardly move.  Lloyd
     steps then run as plain aggregations until no assignment changes, so the
     returned centroids are exactly the means of the rows nearest to them; it is
     an error if ``max_iter`` steps do not get there.  A cluster that runs empty
@@ -141,7 +141,7 @@ def fit_kmeans(df: DataFrame, vec_col: str, k: int, seed: int, max_iter: int = 3
     data = df.select(F.col(vec_col)).persist()
     try:
         dim = len(data.first()[0])
-        model = KMeans(k=k, seed=seed, maxIter=start_iter, tol=1e-6, featuresCol="_v").fit(
+        model = KMeans(k=k, seed=seed, maxIter=start_iter, tol=1e-9, featuresCol="_v").fit(
             data.select(array_to_vector(vec_col).alias("_v"))
         )
         centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
@@ -169,3 +169,12 @@ def fit_kmeans(df: DataFrame, vec_col: str, k: int, seed: int, max_iter: int = 3
 
 def assign_clusters(df: DataFrame, vec_col: str, centers: np.ndarray, out_col: str = "cluster") -> DataFrame:
     return df.withColumn(out_col, nearest_center(vec_col, centers))
+
+
+def nearest_of(df: DataFrame, vec_col: str, centroids: DataFrame) -> DataFrame:
+    """``df`` with the ``cluster`` of the nearest of the given centroids, ties to the lower number."""
+    rows = centroids.select("cluster", "centroid").orderBy("cluster").collect()
+    if not rows:
+        return df.withColumn("cluster", F.lit(None).cast("int"))
+    index = nearest_center(vec_col, np.array([r["centroid"] for r in rows], dtype=float))
+    return df.withColumn("cluster", F.get(F.array(*[F.lit(r["cluster"]) for r in rows]), index))

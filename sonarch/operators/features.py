@@ -40,15 +40,24 @@ def standardize(df: DataFrame, cols: list[str] = SCALED_FEATURES) -> DataFrame:
     return df.withColumns(exprs)
 
 
-def minmax_scale(df: DataFrame, cols: list[str] = SCALED_FEATURES) -> DataFrame:
-    """(x - min) / (max - min) per column; 0 where the column is constant."""
+def column_ranges(df: DataFrame, cols: list[str] = SCALED_FEATURES) -> dict[str, tuple[float | None, float | None]]:
+    """Smallest and largest value of each column."""
     stats = df.agg(
         *[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in cols],
         *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in cols],
     ).first()
+    return {c: (stats[f"lo_{c}"], stats[f"hi_{c}"]) for c in cols}
+
+
+def minmax_scale(df: DataFrame, cols: list[str] = SCALED_FEATURES) -> DataFrame:
+    """(x - min) / (max - min) per column; 0 where the column is constant."""
+    return scale_to_ranges(df, column_ranges(df, cols))
+
+
+def scale_to_ranges(df: DataFrame, ranges: dict[str, tuple[float | None, float | None]]) -> DataFrame:
+    """Columns scaled so that each given range becomes [0, 1]; values outside it are not clipped."""
     exprs = {}
-    for c in cols:
-        lo, hi = stats[f"lo_{c}"], stats[f"hi_{c}"]
+    for c, (lo, hi) in ranges.items():
         x = F.col(c).cast("double")
         if lo is None or hi is None or hi == lo:
             exprs[c] = F.when(x.isNotNull(), F.lit(0.0))

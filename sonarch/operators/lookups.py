@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sonarch.functions import is_valid_json
 from sonarch.operators.ingest import landed_once
 from sonarch.operators.ordering import with_ordinal
+from sonarch.schemas import TRACK_BATCH_DOC
 
 
 def _ok(col_status="status", col_body="body"):
@@ -48,6 +49,23 @@ def failed_ids(lookups: DataFrame) -> DataFrame:
     )
 
 
+def track_outcomes(lookups: DataFrame) -> DataFrame:
+    """What became of every requested track id: its best answer over all requests that list it.
+
+    ``failed`` when none of them succeeded, ``unknown`` when the answer was null, ``no_preview``
+    when the track has none, else ``stored``.
+    """
+    entries = F.from_json("body", TRACK_BATCH_DOC).getField("tracks")
+    level = F.transform(entries, lambda t: F.when(t.isNull(), 1).when(t["preview_url"].isNull(), 2).otherwise(3))
+    failed = F.transform("requested_ids", lambda _: F.lit(0))
+    answers = landed_once(lookups.filter(F.col("endpoint") == "tracks"), "response_id").select(
+        F.inline(F.arrays_zip(F.col("requested_ids").alias("track_id"), F.when(_ok(), level).otherwise(failed).alias("level")))
+    )
+    best = answers.filter(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.max(F.coalesce("level", F.lit(1))).alias("best"))
+    names = F.array(*[F.lit(name) for name in ("failed", "unknown", "no_preview", "stored")])
+    return best.select("track_id", F.get(names, F.col("best")).alias("outcome"))
+
+
 _ENTRY_ARRAYS = "struct<tracks: array<string>, artists: array<string>, audio_features: array<string>>"
 
 

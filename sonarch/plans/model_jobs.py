@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from sonarch.operators import autoencoder as ae
 from sonarch.operators import embedding as emb
 from sonarch.operators import features as feat
-from sonarch.plans.catalog_jobs import prepare_features
+from sonarch.operators import vectors as vec
+from sonarch.operators.fitted import FittedEmbedding, embed_tracks, fit_embedding
+from sonarch.plans.catalog_jobs import numbered_lines, prepare_features
+from sonarch.plans.ingest_jobs import audio_features_store_upsert, track_store_merge
 from sonarch.schemas import AUDIO_FEATURES, SCALED_FEATURES
 from sonarch.session import checkpointed
+from sonarch.sources.tables import read_vectors
 
 KMEANS_SEED = 44
 N_CLUSTERS = 6
@@ -61,6 +65,21 @@ def stored_embeddings(clustered: DataFrame) -> DataFrame:
     return clustered.select("unique_id", "track_id", "cluster", "year_encoded", embedding.alias("embedding"))
 
 
+def fitted_embedding(spark: SparkSession, data_dir: str) -> FittedEmbedding:
+    """The catalog's scaling, components and years, as needed to embed other tracks."""
+    return fit_embedding(checkpointed(numbered_lines(spark, data_dir)))
+
+
+def embed_new_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embedding and nearest stored cluster of every track with audio features and a year but no valid vector."""
+    vectors = checkpointed(vec.vector_table(read_vectors(spark, data_dir)))
+    years = track_store_merge(spark, data_dir).select("track_id", F.col("track_release_year").alias("year")).filter("year IS NOT NULL")
+    features = audio_features_store_upsert(spark, data_dir).select("track_id", *AUDIO_FEATURES).dropna()
+    new = features.join(years, "track_id").join(vectors.select("track_id"), "track_id", "left_anti")
+    embedded = embed_tracks(new, fitted_embedding(spark, data_dir))
+    return emb.nearest_of(embedded, "embedding", vec.centroids(vectors)).select("track_id", "embedding", "cluster")
+
+
 # ---- autoencoders -------------------------------------------------------------
 
 EPOCHS = 10

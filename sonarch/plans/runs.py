@@ -7,6 +7,9 @@ caller passes in.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from sonarch.plans import catalog_jobs as cj
 from sonarch.plans import model_jobs as mj
 from sonarch.schemas import ARTIST_STORE, AUDIO_FEATURES, AUDIO_FEATURES_STORE, TRACK_STORE
 from sonarch.session import checkpointed
-from sonarch.sources import files, versioned
+from sonarch.sources import files, lookup, versioned
 from sonarch.sources.documents import split_valid
 from sonarch.sources.tables import read_artist_store, read_audio_features_store, read_catalog, read_lookups, read_playlist_docs, read_track_store, read_vectors
 
@@ -195,10 +198,6 @@ def backfill_lookup_job(
     downstream never repeats a request; ids that never succeed go to their
     own table for a later run.
     """
-    import time
-
-    from sonarch.sources import lookup
-
     ids = lk.missing_ids(read_catalog(spark, data_dir), read_track_store(spark, data_dir))
     batches = lookup.request_batches(ids)
     responses = lookup.batched_lookup(
@@ -210,6 +209,33 @@ def backfill_lookup_job(
     return landed
 
 
+def queued_backfill_job(
+    spark: SparkSession, queue: DataFrame, send: Callable[[DataFrame, str], DataFrame], track_store: DataFrame, artist_store: DataFrame, out: str
+) -> DataFrame:
+    """Send queued track lookups, then look up the artists of the tracks found; returns the outcome of every track id.
+
+    ``queue`` holds requests (``batch_no``, ``requested_ids`` and what ``send`` needs besides), and
+    ``send(requests, endpoint)`` returns a response row for each attempt.  The artists' round starts from
+    the tracks' landed responses, so a run that is interrupted has sent nothing that is not on record.
+    Below ``out`` go the responses of both rounds, new versions of both stores, and the ids that failed.
+    """
+    tracks = lookup.land(send(queue, "tracks"), f"{out}/track_responses")
+    found = ingest.latest_lookup_tracks(tracks)
+    root = f"{out}/tracks"
+    versioned.write_version(ingest.upsert(track_store, found, "track_id"), root, versioned.next_version(spark, root))
+    lk.failed_ids(tracks).write.mode("overwrite").parquet(f"{out}/failed")
+
+    ids = found.select("artist_id").filter(F.col("artist_id").isNotNull())
+    artists = lookup.land(send(lookup.request_batches(ids, "artist_id"), "artists"), f"{out}/artist_responses")
+    root = f"{out}/artists"
+    versioned.write_version(ingest.upsert(artist_store, ingest.latest_lookup_artists(artists), "artist_id"), root, versioned.next_version(spark, root))
+
+    track_rows = versioned.read_latest(spark, f"{out}/tracks", TRACK_STORE).select("track_id", "track_name", "track_popularity", "track_release_year", "artist_id")
+    artist_rows = versioned.read_latest(spark, f"{out}/artists", ARTIST_STORE).select("artist_id", "artist_name", "artist_popularity", "artist_followers")
+    rows = lk.track_outcomes(tracks).join(track_rows, "track_id", "left").join(artist_rows, "artist_id", "left")
+    return rows.select("track_id", "outcome", "track_name", "track_popularity", "track_release_year", "artist_id", "artist_name", "artist_popularity", "artist_followers")
+
+
 def read_embedding_store(spark: SparkSession, path: str, clusters: list[int] | None = None) -> DataFrame:
     """Read the embedding table; a cluster filter prunes whole partitions."""
     df = spark.read.parquet(path)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonarch.operators import catalog as cat
+from sonarch.operators import profiles
 from sonarch.operators import sampling
 from sonarch.operators import search
 from sonarch.operators import vectors as vec
 from sonarch.plans.catalog_jobs import prepare_features
+from sonarch.plans.ingest_jobs import artist_store_merge, track_store_merge
 from sonarch.schemas import AUDIO_FEATURES
 from sonarch.session import checkpointed
-from sonarch.sources.tables import read_catalog, read_vectors
+from sonarch.sources.tables import read_catalog, read_playlist_docs, read_vectors
 
 SAMPLE_SEED = 44
 
@@ -175,3 +177,14 @@ def feature_pair_cosine(spark: SparkSession, data_dir: str, pairs: list[tuple[in
         rows = [(i + 1, a, b) for i, (a, b) in enumerate(pairs)]
         listed = spark.createDataFrame(rows, "position bigint, id_a bigint, id_b bigint")
     return search.feature_pair_cosine(features, listed, AUDIO_FEATURES)
+
+
+def chart_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every playlist, the k tracks outside its latest chart that are most similar to the chart as a whole."""
+    return profiles.chart_recommendations(read_playlist_docs(spark, data_dir), valid_vectors(spark, data_dir), k)
+
+
+def similar_artists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every artist, the k artists whose tracks are most alike on the whole."""
+    tracks, artists = track_store_merge(spark, data_dir), artist_store_merge(spark, data_dir)
+    return profiles.similar_artists(tracks.select("track_id", "artist_id"), artists, valid_vectors(spark, data_dir), k)

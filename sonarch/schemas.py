@@ -115,7 +115,19 @@ AUDIO_FEATURES_STORE = T.StructType(
     + [T.StructField("updated_at", T.TimestampType())]
 )
 
+LOOKUP_QUEUE = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("requested_ids", T.ArrayType(T.StringType())),
+        T.StructField("failures", T.ArrayType(T.IntegerType())),
+    ]
+)
+
+SERVICE_RECORDS = T.StructType([T.StructField(name, T.StringType()) for name in ("record_id", "kind", "body")])
+
 TABLE_SCHEMAS = {
+    "lookup_queue": LOOKUP_QUEUE,
+    "service_records": SERVICE_RECORDS,
     "audio_features_store": AUDIO_FEATURES_STORE,
     "catalog_tracks": CATALOG,
     "track_vectors": TRACK_VECTORS,

@@ -48,11 +48,11 @@ def request_batches(ids: DataFrame, id_col: str = "track_id", size: int = 50) ->
     ).select("batch_no", F.transform("_ids", lambda x: x.getField(id_col)).alias("requested_ids"))
 
 
-def _caller(fetch, endpoint: str, max_attempts: int, min_interval: float, retry_wait: float, on_unauthorized, sleep):
+def _caller(fetch, endpoint: str, max_attempts: int, min_interval: float, retry_wait: float, on_unauthorized, sleep, context):
     def run(batches):
         last_call = [0.0]
         for pdf in batches:
-            for batch_no, ids in zip(pdf["batch_no"], pdf["requested_ids"]):
+            for batch_no, ids, *known in zip(pdf["batch_no"], pdf["requested_ids"], *(pdf[c] for c in context)):
                 ids, out = list(ids), []
                 for attempt in range(1, max_attempts + 1):
                     wait = last_call[0] + min_interval - time.monotonic()
@@ -60,7 +60,7 @@ def _caller(fetch, endpoint: str, max_attempts: int, min_interval: float, retry_
                         sleep(wait)
                     last_call[0] = time.monotonic()
                     try:
-                        status, body = fetch(ids)
+                        status, body = fetch(ids, attempt=attempt, **dict(zip(context, known))) if context else fetch(ids)
                     except Exception as error:  # one broken call must not lose the responses of the others
                         log.warning("lookup of batch %s failed: %s", batch_no, error)
                         status, body = NO_RESPONSE, None
@@ -87,11 +87,13 @@ def batched_lookup(
     retry_wait: float = 60.0,
     on_unauthorized: Callable[[], None] | None = None,
     sleep: Callable[[float], None] = time.sleep,
+    context: tuple[str, ...] = (),
 ) -> DataFrame:
     """Call ``fetch`` once per batch attempt; up to ``max_attempts`` tries, success ends the loop.
 
     A call that raises counts as a failed attempt with status 0.  The responses
-    of a batch leave the task before the next batch is sent.
+    of a batch leave the task before the next batch is sent.  With ``context``, a
+    call also gets the attempt's number and these columns of its batch, by name.
 
     The partition count is fixed so the allowed request rate can be divided
     among the parallel callers: each waits ``partitions / rate`` seconds
@@ -100,7 +102,7 @@ def batched_lookup(
     min_interval = 0.0 if not requests_per_second else partitions / float(requests_per_second)
     spread = batches.repartition(partitions, "batch_no")
     return spread.mapInPandas(
-        _caller(fetch, endpoint, max_attempts, min_interval, retry_wait, on_unauthorized, sleep), RESPONSE
+        _caller(fetch, endpoint, max_attempts, min_interval, retry_wait, on_unauthorized, sleep, context), RESPONSE
     )
 
 

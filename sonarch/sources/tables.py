@@ -52,5 +52,13 @@ def read_artist_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "artist_store")
 
 
+def read_lookup_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "lookup_queue")
+
+
+def read_service_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "service_records")
+
+
 def read_audio_features_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "audio_features_store")

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "catalog_tracks", "track_vectors", "playlist_docs", "chart_store", "lookup_responses",
-    "track_store", "artist_store",
+    "track_store", "artist_store", "lookup_queue", "service_records",
 ]
 
 
