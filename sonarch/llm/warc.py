@@ -26,6 +26,8 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
@@ -92,6 +94,17 @@ def shard_bounds(pages: DataFrame, shard_bytes: int) -> list[int]:
     return bounds
 
 
+def shard_of(bounds: list[int]):
+    """A function from page_id columns to shards, by binary search in the sorted bounds; only the ids go to Python."""
+    firsts = np.array(bounds, dtype=np.int64)
+
+    @F.pandas_udf("int")
+    def find(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(firsts, ids.to_numpy(), side="right"))
+
+    return find
+
+
 def _references(pages: DataFrame, least_bytes: int, salts: int = 16) -> DataFrame:
     """page_id and refers_to of every page whose payload a page with a smaller id holds."""
 
@@ -117,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, f
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     named, unnamed = pages.where("page_id is not null"), pages.where("page_id is null")
     bounds = shard_bounds(named, shard_bytes)
-    shard = F.lit(0) if not bounds else F.size(F.filter(F.lit(bounds), lambda b: b <= F.col("page_id")))
+    shard = shard_of(bounds)(F.coalesce("page_id", F.lit(0)))
     more = -(-(unnamed.agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 500)).first()[0] or 0) // shard_bytes)
     if more:
         own = F.pmod(F.xxhash64("url", F.coalesce("html", F.lit(""))), F.lit(more)).cast("int")
@@ -200,8 +213,11 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
         yield fields, http, payload
 
 
-def read_archives(spark: SparkSession, folder: str, with_html: bool = False) -> DataFrame:
-    """One row per record of the files in the manifest; ``with_html`` adds the payloads that are stored."""
+def read_archives(spark: SparkSession, folder: str, with_html: bool = False, most_tasks: int = 50_000) -> DataFrame:
+    """One row per record of the files in the manifest; ``with_html`` adds the payloads that are stored.
+
+    Files are dealt to as many tasks as there are files, or to ``most_tasks`` with several files each.
+    """
     files = spark.read.parquet(f"{folder}/manifest").select("file")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,6 +233,8 @@ def read_archives(spark: SparkSession, folder: str, with_html: bool = False) ->
                              payload.decode() if with_html and f["WARC-Type"] == "response" else None) for f, http, payload in parse_records(file.read())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    out = files.repartition(F.col("file")).mapInArrow(
+    # a stated number, since the names are so small that Spark would merge them into one task
+    tasks = max(1, min(files.count(), most_tasks))
+    out = files.repartition(tasks, "file").mapInArrow(
         read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string")
     return out if with_html else out.drop("html")

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sonarch.llm.jobs import piece_ids_of_documents
 from sonarch.llm.packing import pack_documents, plan_best_fit, sequences
@@ -143,6 +144,8 @@ def test_archives_round_trip_and_repeat_exactly(spark, tmp_dir):
         assert rows[7 * k].payload_digest == base64.b32encode(hashlib.sha1(h.encode()).digest()).decode()
         assert (rows[7 * k].payload_bytes, rows[7 * k].refers_to) == (len(h.encode()), None if holder == 7 * k else holder)
         assert rows[7 * k].html == (h if holder == 7 * k else None)
+    reader = read_archives(spark, f"{tmp_dir}/a")
+    assert reader.rdd.getNumPartitions() == first.count() and reader.select(F.spark_partition_id()).distinct().count() > 1
     write_archives(pages.limit(0), f"{tmp_dir}/c")
     assert read_archives(spark, f"{tmp_dir}/c").count() == 0
 
