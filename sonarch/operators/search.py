@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sonarch.functions import l2_norm, row_minmax
 from sonarch.operators import blocks
+from sonarch.operators.near_blocks import near_block_rows
 from sonarch.operators.ordering import top_k, with_ordinal
 from sonarch.operators.vectors import DIM, dot_unrolled, squared_distance_unrolled
 
@@ -21,7 +22,7 @@ def knn_l2_all(valid: DataFrame, k: int = 200) -> DataFrame:
 
 def knn_l2_in_cluster(valid: DataFrame, k: int = 200) -> DataFrame:
     """For every vector its k nearest vectors of the same cluster (itself included)."""
-    rows = blocks.block_rows(blocks.prepare_items(valid), per_cluster=True, query_block=QUERY_BLOCK, cand_block=CAND_BLOCK)
+    rows = near_block_rows(blocks.prepare_items(valid), k, QUERY_BLOCK)
     out = rows.mapInArrow(blocks.top_k_kernel(k, "l2", False), blocks.TOPK_SCHEMA)
     return out.select("query_id", "neighbor_id", F.col("score").alias("distance"), "rank")
 

@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sonarch.operators import search
+from sonarch.operators.blocks import prepare_items
+from sonarch.operators.near_blocks import near_block_rows
 from sonarch.operators.vectors import vector_table
 
 
@@ -33,6 +36,18 @@ def test_nearest_over_many_blocks_equal_brute_force(spark, small_blocks):
         assert [got[i, r + 1] for r in range(20)] == [j for _, j in order[:20]]
 
 
+def test_far_blocks_are_left_out(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, 0, (rng.normal(size=7) + 50 * (i % 8)).tolist()) for i in range(2000)]
+    valid = _vectors(spark, rows)
+    met = near_block_rows(prepare_items(valid), 10, 64).groupBy("qb").agg(F.sum("kind").alias("met")).collect()
+    assert len(met) >= 2000 / 64 and sum(r.met for r in met) < len(met) ** 2 / 3  # one that spans two groups meets more
+    x = np.array([v for _, _, v in rows], dtype=np.float32).astype(float)
+    got = {(r.query_id, r["rank"]): r.neighbor_id for r in search.knn_l2_all(valid, 10).where("query_id < 40").collect()}
+    for q in range(40):
+        assert [got[q, r + 1] for r in range(10)] == np.argsort(((x - x[q]) ** 2).sum(1))[:10].tolist()
+
+
 def test_vectors_far_away_are_ranked(spark):
     rows = [(1, 0, [0.0] * 7), (2, 0, [1e7] * 7), (3, 0, [-1e7] * 7), (4, 1, [3e38] * 7)]
     got = search.knn_l2_all(_vectors(spark, rows), 200).orderBy("query_id", "rank").collect()
