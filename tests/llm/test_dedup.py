@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from sonarch.llm.collection_bwt import repeated_prefixes
-from sonarch.llm.exact_dedup import dedup_exact
+from sonarch.llm.exact_dedup import dedup_exact, merge_runs
 from sonarch.llm.ngram_join import link_sets, similar_groups
 from sonarch.llm.suffix_dedup import remove_repeats
 
@@ -37,6 +37,31 @@ def test_exact_groups(spark, texts):
     assert dedup_exact(_table(spark, [])).count() == 0
 
 
+def test_runs_merge_across_rounds_and_pieces(spark):
+    """Thousands of digests in several runs, pieces and rounds, one of them a third of all rows."""
+    rng = random.Random(3)
+    rows = []
+    for k in range(6000):
+        digest = hashlib.sha256(b"%d" % (0 if rng.random() < 0.33 else rng.randrange(3000))).digest()
+        rows.append((None if k % 50 == 0 else k, digest, digest[0]))
+    table = spark.createDataFrame(rows, "doc_id long, digest binary, proof long").repartition(7)
+    expected = {}
+    for doc_id, digest, _ in rows:
+        expected.setdefault(digest, []).append(doc_id)
+    for keep, best in (("largest", max), ("smallest", min)):
+        found = merge_runs(table, base=2, keep=keep).collect()
+        assert len(found) == len(expected)
+        for r in found:
+            ids = expected[bytes(r.digest)]
+            assert (r.keep_id, r.group_size) == (best([i for i in ids if i is not None], default=None), len(ids))
+
+
+def test_texts_that_share_a_digest_are_an_error(spark):
+    table = spark.createDataFrame([(1, b"x" * 32, 5), (2, b"x" * 32, 6)], "doc_id long, digest binary, proof long")
+    with pytest.raises(Exception, match="share a digest"):
+        merge_runs(table).collect()
+
+
 def _shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
