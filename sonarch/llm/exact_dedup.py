@@ -133,8 +133,8 @@ def merge_runs(digests: DataFrame, base: int = 8, keep: str = "largest") -> Data
     runs = base**rounds
     strides = [base**k for k in reversed(range(rounds))]
     kind = digests.schema["doc_id"].dataType.simpleString()
-    entry = f"keep_id: {kind}, digest: binary, proof: bigint, group_size: bigint"
-    piece = f"run long, first binary, entries array<struct<{entry}>>"
+    entry = f"keep_id {kind}, digest binary, proof long, group_size long"
+    piece = f"run long, first binary, entries array<struct<keep_id: {kind}, digest: binary, proof: long, group_size: long>>"
 
     def first_runs(batches: Batches) -> Batches:
         for b in batches:
@@ -151,7 +151,7 @@ def merge_runs(digests: DataFrame, base: int = 8, keep: str = "largest") -> Data
     sent = digests.withColumn("part", F.spark_partition_id()).mapInArrow(first_runs, piece)
     for stride in [*strides[1:], None]:
         arrived = sent.repartitionById(runs, F.col("run").cast("int")).sortWithinPartitions("run", "first")
-        sent = arrived.mapInArrow(round_of(stride), piece if stride else entry.replace(":", ""))
+        sent = arrived.mapInArrow(round_of(stride), piece if stride else entry)
     return sent.select("digest", "keep_id", "group_size")
 
 
