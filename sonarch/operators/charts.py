@@ -10,11 +10,12 @@ are tracks that left, unmatched new rows are entrants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonarch.functions import is_valid_json, rank_status
-from sonarch.operators.ingest import landed_once, playlist_rows
+from sonarch.operators.ingest import landed_once, playlist_rows, with_valid_body
+from sonarch.operators.ordering import with_ordinal
 from sonarch.schemas import CHART_DOC
 
 
@@ -34,12 +35,23 @@ def stored_chart_items(chart_store: DataFrame) -> DataFrame:
 
 
 def valid_snapshots(docs: DataFrame) -> DataFrame:
-    """Distinct snapshots with a valid body, each with the snapshot landed just before it."""
-    snaps = landed_once(docs, "snapshot_id").filter(is_valid_json("body")).select(
-        "playlist_id", "snapshot_id", "fetched_at"
+    """Distinct snapshots with a valid body."""
+    return landed_once(with_valid_body(docs).select("playlist_id", "snapshot_id", "fetched_at"), "snapshot_id")
+
+
+def with_previous(snaps: DataFrame) -> DataFrame:
+    """Each snapshot with the one landed just before it in its playlist (``prev_snapshot_id``).
+
+    All snapshots are numbered by playlist and landing order in one range-partitioned
+    sort; the one before has the number before.  A playlist fetched very often is
+    thus spread over many tasks.
+    """
+    placed = with_ordinal(snaps, ["playlist_id", "snapshot_id"], "place")
+    before = placed.select(
+        (F.col("place") + 1).alias("place"), F.col("playlist_id").alias("prev_playlist_id"), F.col("snapshot_id").alias("prev_snapshot_id")
     )
-    w = Window.partitionBy("playlist_id").orderBy("snapshot_id")
-    return snaps.withColumn("prev_snapshot_id", F.lag("snapshot_id").over(w))
+    same = F.col("playlist_id").eqNullSafe(F.col("prev_playlist_id"))
+    return placed.join(before, "place", "left").select(*snaps.columns, F.when(same, F.col("prev_snapshot_id")).alias("prev_snapshot_id"))
 
 
 def snapshot_lists(docs: DataFrame) -> DataFrame:
@@ -77,7 +89,7 @@ def diff(snaps: DataFrame, lists: DataFrame, olds: DataFrame, labels: str = "ran
 
 
 def all_snapshot_diffs(docs: DataFrame, chart_store: DataFrame, labels: str = "rank") -> DataFrame:
-    snaps = valid_snapshots(docs)
+    snaps = with_previous(valid_snapshots(docs))
     lists = snapshot_lists(docs)
     olds = old_lists(snaps, lists, stored_chart_items(chart_store))
     return diff(snaps, lists, olds, labels)
@@ -85,7 +97,8 @@ def all_snapshot_diffs(docs: DataFrame, chart_store: DataFrame, labels: str = "r
 
 def first_snapshot_diffs(docs: DataFrame, chart_store: DataFrame, labels: str = "rank") -> DataFrame:
     """Each playlist's first valid snapshot against its stored chart."""
-    snaps = valid_snapshots(docs).filter(F.col("prev_snapshot_id").isNull())
+    firsts = valid_snapshots(docs).groupBy("playlist_id").agg(F.min("snapshot_id").alias("snapshot_id"))
+    snaps = firsts.withColumn("prev_snapshot_id", F.lit(None).cast("long"))
     lists = snapshot_lists(docs).join(snaps.select("snapshot_id"), "snapshot_id")
     olds = old_lists(snaps, lists, stored_chart_items(chart_store))
     return diff(snaps, lists, olds, labels)
@@ -93,7 +106,7 @@ def first_snapshot_diffs(docs: DataFrame, chart_store: DataFrame, labels: str =
 
 def new_entries(docs: DataFrame, chart_store: DataFrame) -> DataFrame:
     """Tracks present in a snapshot and absent from its old list, with their best rank."""
-    snaps = valid_snapshots(docs)
+    snaps = with_previous(valid_snapshots(docs))
     lists = snapshot_lists(docs)
     olds = old_lists(snaps, lists, stored_chart_items(chart_store))
     with_old = olds.select("snapshot_id").distinct()
@@ -131,7 +144,7 @@ def track_history(docs: DataFrame, chart_store: DataFrame) -> DataFrame:
     A track listed more than once in a chart counts at its best rank.  One row
     holds at most one element per snapshot of its playlist.
     """
-    snaps = valid_snapshots(docs)
+    snaps = with_previous(valid_snapshots(docs))
     lists = snapshot_lists(docs).filter(F.col("track_id").isNotNull())
     stored = stored_chart_items(chart_store).filter(F.col("track_id").isNotNull())
     best = lists.groupBy("playlist_id", "snapshot_id", "track_id").agg(F.min("track_rank").alias("track_rank"))

@@ -19,7 +19,10 @@ from sonarch.schemas import (
 
 
 def landed_once(df: DataFrame, id_col: str) -> DataFrame:
-    """Drop repeated landings: rows equal in ``id_col`` are copies."""
+    """Drop repeated landings: rows equal in ``id_col`` are copies.
+
+    Every column is shuffled, so callers first reduce a document's body to what they need.
+    """
     return df.dropDuplicates([id_col])
 
 
@@ -43,10 +46,12 @@ def flat_track(t: Column) -> list[Column]:
 
 def playlist_items(docs: DataFrame) -> DataFrame:
     """The non-null track items of each valid playlist document with their position from 0."""
-    valid = with_valid_body(landed_once(docs, "snapshot_id"))
-    items = valid.select(
+    parsed = with_valid_body(docs).select(
         "snapshot_id", "playlist_id", "fetched_at",
-        F.posexplode(F.from_json("body", PLAYLIST_DOC).getField("tracks").getField("items")).alias("pos", "item"),
+        F.from_json("body", PLAYLIST_DOC).getField("tracks").getField("items").alias("items"),
+    )
+    items = landed_once(parsed, "snapshot_id").select(
+        "snapshot_id", "playlist_id", "fetched_at", F.posexplode("items").alias("pos", "item")
     )
     return items.filter(F.col("item").getField("track").isNotNull())
 
@@ -69,18 +74,23 @@ def successful_responses(lookups: DataFrame, endpoint: str | None = None) -> Dat
     Copies of a landing are identical, so the status and endpoint filters run
     before the de-duplication and reach the Parquet scan.
     """
+    return landed_once(_successful(lookups, endpoint), "response_id")
+
+
+def _successful(lookups: DataFrame, endpoint: str | None) -> DataFrame:
     df = lookups.filter(F.col("status") == 200)
     if endpoint is not None:
         df = df.filter(F.col("endpoint") == endpoint)
-    return with_valid_body(landed_once(df, "response_id"))
+    return with_valid_body(df)
 
 
 def _entries(lookups: DataFrame, endpoint: str, schema) -> DataFrame:
-    ok = successful_responses(lookups, endpoint)
-    key = ENDPOINT_ENTRIES[endpoint]
-    return ok.select(
+    parsed = _successful(lookups, endpoint).select(
         "response_id", "request_id", "fetched_at",
-        F.posexplode(F.from_json("body", schema).getField(key)).alias("pos", "entry"),
+        F.from_json("body", schema).getField(ENDPOINT_ENTRIES[endpoint]).alias("entries"),
+    )
+    return landed_once(parsed, "response_id").select(
+        "response_id", "request_id", "fetched_at", F.posexplode("entries").alias("pos", "entry")
     ).filter(F.col("entry").isNotNull()).withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos")
 
 
@@ -143,10 +153,16 @@ def latest_per_key(rows: DataFrame, key: str, order: list[Column], columns: list
 
 
 def upsert(store: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Store rows without an incoming row, unchanged, plus every incoming row."""
-    cols = store.columns
-    kept = store.join(incoming.select(key), key, "left_anti")
-    return kept.unionByName(incoming.select(*cols))
+    """Store rows without an incoming row, unchanged, plus every incoming row.
+
+    Both sides hold a key once, so one outer join reads each of them once.
+    """
+    old = store.select(key, F.struct("*").alias("old"))
+    new = incoming.select(key, F.struct(*store.columns).alias("new"))
+    arrived = F.col("new").isNotNull()
+    return old.join(new, key, "full_outer").select(
+        *[F.when(arrived, F.col("new")[c]).otherwise(F.col("old")[c]).alias(c) for c in store.columns]
+    )
 
 
 def latest_playlist_tracks(docs: DataFrame) -> DataFrame:

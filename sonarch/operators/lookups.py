@@ -15,14 +15,19 @@ def _ok(col_status="status", col_body="body"):
     return (F.col(col_status) == 200) & is_valid_json(col_body)
 
 
+def _attempts(lookups: DataFrame) -> DataFrame:
+    """Distinct responses without their bodies, and whether each is a success."""
+    return landed_once(lookups.withColumn("ok", _ok()).drop("body"), "response_id")
+
+
 def attempt_outcomes(lookups: DataFrame) -> DataFrame:
     """One row per request: attempts made, final status, success, size and time span."""
-    once = landed_once(lookups, "response_id")
+    once = _attempts(lookups)
     return once.groupBy("request_id").agg(
         F.max("endpoint").alias("endpoint"),
         F.countDistinct("attempt").cast("int").alias("attempts"),
         F.max_by("status", "attempt").alias("final_status"),
-        F.bool_or(_ok()).alias("succeeded"),
+        F.bool_or("ok").alias("succeeded"),
         F.max(F.size("requested_ids")).cast("int").alias("n_ids"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
@@ -31,8 +36,8 @@ def attempt_outcomes(lookups: DataFrame) -> DataFrame:
 
 def failed_ids(lookups: DataFrame) -> DataFrame:
     """Ids listed only by requests that never succeeded, per endpoint."""
-    once = landed_once(lookups, "response_id")
-    req = once.groupBy("request_id").agg(F.bool_or(_ok()).alias("_succeeded"))
+    once = _attempts(lookups)
+    req = once.groupBy("request_id").agg(F.bool_or("ok").alias("_succeeded"))
     attempts = once.join(req, "request_id")
     ids = attempts.select(
         "endpoint", "request_id", "status", "fetched_at", "response_id", "_succeeded",
@@ -58,8 +63,10 @@ def track_outcomes(lookups: DataFrame) -> DataFrame:
     entries = F.from_json("body", TRACK_BATCH_DOC).getField("tracks")
     level = F.transform(entries, lambda t: F.when(t.isNull(), 1).when(t["preview_url"].isNull(), 2).otherwise(3))
     failed = F.transform("requested_ids", lambda _: F.lit(0))
-    answers = landed_once(lookups.filter(F.col("endpoint") == "tracks"), "response_id").select(
-        F.inline(F.arrays_zip(F.col("requested_ids").alias("track_id"), F.when(_ok(), level).otherwise(failed).alias("level")))
+    tracks = lookups.filter(F.col("endpoint") == "tracks")
+    levels = tracks.select("response_id", "requested_ids", F.when(_ok(), level).otherwise(failed).alias("levels"))
+    answers = landed_once(levels, "response_id").select(
+        F.inline(F.arrays_zip(F.col("requested_ids").alias("track_id"), F.col("levels").alias("level")))
     )
     best = answers.filter(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.max(F.coalesce("level", F.lit(1))).alias("best"))
     names = F.array(*[F.lit(name) for name in ("failed", "unknown", "no_preview", "stored")])
@@ -74,18 +81,18 @@ def unknown_ids(lookups: DataFrame) -> DataFrame:
 
     Entries are parsed as raw JSON text, so one schema serves every endpoint.
     """
-    once = landed_once(lookups, "response_id").filter(_ok())
     parsed = F.from_json("body", _ENTRY_ARRAYS)
     entries = (
         F.when(F.col("endpoint") == "tracks", parsed.getField("tracks"))
         .when(F.col("endpoint") == "artists", parsed.getField("artists"))
         .when(F.col("endpoint") == "audio-features", parsed.getField("audio_features"))
     )
-    answers = once.select(
-        "endpoint", "requested_ids", F.posexplode(entries).alias("pos", "entry")
+    missing = F.transform(entries, lambda e: e.isNull())
+    answered = lookups.filter(_ok()).select("response_id", "endpoint", "requested_ids", missing.alias("missing"))
+    answers = landed_once(answered, "response_id").select(
+        "endpoint", "requested_ids", F.posexplode("missing").alias("pos", "_null")
     ).select(
-        "endpoint", F.get(F.col("requested_ids"), F.col("pos")).alias("id"),
-        F.col("entry").isNull().alias("_null"),
+        "endpoint", F.get(F.col("requested_ids"), F.col("pos")).alias("id"), "_null",
     ).filter(F.col("id").isNotNull())
     agg = answers.groupBy("endpoint", "id").agg(
         F.sum(F.col("_null").cast("bigint")).alias("null_answers"),

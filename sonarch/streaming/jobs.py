@@ -206,7 +206,7 @@ def run_chart_refresh(
         valid, bad = split_valid(df)
         _write_batch(bad, f"{out_root}/quarantine", batch_id)
         valid = valid.persist()
-        snaps = charts.valid_snapshots(valid)
+        snaps = charts.with_previous(charts.valid_snapshots(valid))
         lists = charts.snapshot_lists(valid)
         # Old list of a playlist's first snapshot in this batch: the list stored by
         # earlier batches, or else the stored chart's ranked items.
