@@ -3,6 +3,7 @@
 from sonarch.functions.columns import (
     cosine,
     dot,
+    finite,
     is_valid_json,
     l2_norm,
     middle_image_url,
@@ -15,6 +16,6 @@ from sonarch.functions.columns import (
 )
 
 __all__ = [
-    "all_finite", "cosine", "dot", "is_valid_json", "l2_norm", "middle_image_url", "portable_hash",
+    "all_finite", "cosine", "dot", "finite", "is_valid_json", "l2_norm", "middle_image_url", "portable_hash",
     "rank_status", "release_year", "row_minmax", "squared_l2",
 ]

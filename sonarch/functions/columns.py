@@ -132,3 +132,9 @@ def portable_hash(seed, key) -> Column:
 
 
 HASH_SPACE = float(1 << 60)
+
+
+def finite(value) -> Column:
+    """The value as double, null unless it is a finite number (NaN sorts above infinity, so one comparison rules out both)."""
+    x = _col(value).cast("double")
+    return F.when(F.abs(x) < F.lit(float("inf")), x)

@@ -72,6 +72,26 @@ def _ordinal_by_range_partitions(df: DataFrame, order_cols: list[str], out_col:
     )
 
 
+def running_sums(df: DataFrame, group: str, order: str, sums: list[str]) -> DataFrame:
+    """``df`` with each column of ``sums`` replaced by its running total within the group, in ascending ``order``.
+
+    ``order`` is unique within a group.  Range partitions add up their own rows
+    and are then moved up by the totals of those before them, so a group of any
+    size is spread over many tasks.
+    """
+    placed = checkpointed(df.orderBy(group, order).withColumn("_part", F.spark_partition_id()))
+    parts = placed.groupBy(group, "_part").agg(*[F.sum(c).alias(c) for c in sums])
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(group, "_part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in sums])
+    within = Window.partitionBy(group, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        placed.withColumns({c: F.sum(c).over(within) for c in sums})
+        .join(F.broadcast(offsets), [group, "_part"])
+        .withColumns({c: F.col(c) + F.col(f"_before_{c}") for c in sums})
+        .select(*df.columns)
+    )
+
+
 def top_k(df: DataFrame, k: int, order: list, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based rank.
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonarch.operators import catalog as cat
+from sonarch.operators import drift
 from sonarch.operators import features as feat
 from sonarch.operators import sampling
+from sonarch.operators.ingest import latest_audio_features
 from sonarch.operators.ordering import with_ordinal
 from sonarch.session import work_dir
-from sonarch.sources.tables import read_catalog
+from sonarch.sources.tables import read_catalog, read_lookups
 
 SAMPLE_SEED = 44
 
@@ -142,3 +144,8 @@ def gather_popularity_by_ids(spark: SparkSession, data_dir: str, unique_ids: lis
     return id_list.join(features, "unique_id", "left").select(
         F.col("position").cast("bigint"), "unique_id", "track_id", "popularity"
     )
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far newly looked-up tracks depart, per audio feature, from the catalog lines that models are fitted on."""
+    return drift.feature_drift(deduplicated_lines(spark, data_dir), latest_audio_features(read_lookups(spark, data_dir)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sonarch.operators import charts
 from sonarch.operators import ingest
+from sonarch.operators import histories
 from sonarch.operators import lookups as lk
 from sonarch.schemas import ARTIST_COLUMNS, AUDIO_FEATURES, TRACK_COLUMNS
 from sonarch.sources.documents import quarantine_report
@@ -180,3 +181,16 @@ def trending_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest chart of every playlist with track and artist details."""
     chart = latest_charts(spark, data_dir)
     return charts.with_details(chart, read_track_store(spark, data_dir), read_artist_store(spark, data_dir))
+
+
+def track_popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods over which each track's popularity stayed the same, over the store and all fetches."""
+    docs, lookups = read_playlist_docs(spark, data_dir), read_lookups(spark, data_dir)
+    return histories.popularity_history(docs, lookups, read_track_store(spark, data_dir))
+
+
+def catalog_artist_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist id behind every artist name of the catalog, with details, or a track to look up."""
+    docs, lookups = read_playlist_docs(spark, data_dir), read_lookups(spark, data_dir)
+    links = histories.track_artist_links(docs, lookups, read_track_store(spark, data_dir))
+    return histories.artist_directory(read_catalog(spark, data_dir), links, artist_store_merge(spark, data_dir))

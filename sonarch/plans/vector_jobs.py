@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonarch.operators import backtest
 from sonarch.operators import catalog as cat
+from sonarch.operators import cluster_profiles as describe
 from sonarch.operators import profiles
 from sonarch.operators import sampling
 from sonarch.operators import search
@@ -188,3 +190,14 @@ def similar_artists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     """For every artist, the k artists whose tracks are most alike on the whole."""
     tracks, artists = track_store_merge(spark, data_dir), artist_store_merge(spark, data_dir)
     return profiles.similar_artists(tracks.select("track_id", "artist_id"), artists, valid_vectors(spark, data_dir), k)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How highly similarity to a playlist's first chart ranks the tracks that entered it later."""
+    return backtest.recommendation_backtest(read_playlist_docs(spark, data_dir), valid_vectors(spark, data_dir))
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets each cluster apart: audio features against the average, main genres, typical tracks."""
+    lines = cat.first_line_per_track(read_catalog(spark, data_dir))
+    return describe.cluster_profiles(checkpointed(valid_vectors(spark, data_dir)), lines)

@@ -9,7 +9,7 @@ from sonarch.plans import backfill_jobs, catalog_jobs, ingest_jobs, model_jobs,
 
 MODULES = [backfill_jobs, catalog_jobs, ingest_jobs, vector_jobs, stream_jobs, model_jobs]
 # Jobs whose result grows with the square of the vectors are compared on the smallest folder.
-QUADRATIC = {"chart_recommendations", "knn_l2_all", "knn_l2_in_cluster", "popularity_rerank", "popularity_rerank_ascending", "cluster_pair_cosine", "cluster_similarity_export", "silhouette_exact"}
+QUADRATIC = {"chart_recommendations", "recommendation_backtest", "knn_l2_all", "knn_l2_in_cluster", "popularity_rerank", "popularity_rerank_ascending", "cluster_pair_cosine", "cluster_similarity_export", "silhouette_exact"}
 
 
 def job(name):
