@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonarch.functions import finite
 from sonarch.operators.ordering import top_k, with_ordinal
 from sonarch.schemas import AUDIO_FEATURES, CATALOG_COLUMNS, DEDUPE_KEY, FEATURE_INPUTS
-from sonarch.session import checkpointed
 
 NUMERIC_COLUMNS = ["popularity", "year"] + AUDIO_FEATURES
 
@@ -32,41 +32,68 @@ def quarantined_lines(catalog: DataFrame) -> DataFrame:
     return catalog.filter(_any_null(FEATURE_INPUTS)).withColumn("null_columns", names)
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict:
+def _histogram(df: DataFrame, columns: list[str], ranges: list[tuple[int, float, float]], cells: int) -> list:
+    """Rows of (range, cell, n, low, high) for the values of each column range, cut into ``cells`` of equal width.
+
+    ``low`` and ``high`` are the least and greatest value that a cell holds.
+    """
+    parts = [[] for _ in columns]
+    for at, (column, low, high) in enumerate(ranges):
+        x = F.col(columns[column]).cast("double")
+        # halves keep the width finite for values near the ends of the double range
+        share = (x / 2 - low / 2) / (high / 2 - low / 2) if high / 2 > low / 2 else F.when(x > low, 1.0).otherwise(0.0)
+        cell = F.least(F.floor(share * cells), F.lit(cells - 1)).cast("int")
+        parts[column].append(F.when(x.between(low, high), F.struct(F.lit(at).alias("range"), cell.alias("cell"), x.alias("x"))))
+    counted = df.select(F.inline(F.array_compact(F.array(*[p for each in parts for p in each]))))
+    return counted.groupBy("range", "cell").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).collect()
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], cells: int = 256) -> dict:
     """Exact quantiles by linear interpolation at position p (n - 1) of the sorted values.
 
-    Equal values are counted first, so a value that fills most of a column is one
-    row of the sort.  Running counts then tell which value stands at each wanted
-    position; only those (two per column and probability) come back.
-    Returns ``{column: [q...]}``.
+    No value is ever sorted.  A histogram tells which cell holds each wanted
+    position; the next pass cuts only these cells up again, until each holds a
+    single distinct value.  A pass shuffles at most ``cells`` rows per task and
+    range, and the least and greatest value of a range always part, so it ends;
+    two to four passes are usual, more where values differ by many orders of magnitude.
+    NaN counts as greater than any number.  Returns ``{column: [q...]}``.
     """
-    values = F.array(*[F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)])
-    counted = df.select(F.inline(values)).filter(F.col("_v").isNotNull()).groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    placed = checkpointed(counted.orderBy("_c", "_v").withColumn("_part", F.spark_partition_id()))
-    parts = placed.groupBy("_c", "_part").agg(F.sum("_n").alias("_rows"))
-    before = Window.partitionBy("_c").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_c", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_c", "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = placed.withColumn("_end", F.sum("_n").over(within)).join(offsets, ["_c", "_part"]).select(
-        "_c", "_v", (F.col("_offset") + F.col("_end")).alias("_end"), "_n"
-    )
-    sizes = {r["_c"]: r["_rows"] for r in parts.groupBy("_c").agg(F.sum("_rows").alias("_rows")).collect()}
-    positions = {(i, p): p * (n - 1) for i, n in sizes.items() for p in probs}
-    wanted = sorted({(i, at) for (i, _), x in positions.items() for at in (math.floor(x), math.ceil(x))})
-    if not wanted:
-        return {c: [None] * len(probs) for c in columns}
-    asked = F.array(*[F.struct(F.lit(i).alias("c"), F.lit(at).cast("bigint").alias("at")) for i, at in wanted])
-    hits = ends.withColumn("_hits", F.filter(asked, lambda a: (
-        (a["c"] == F.col("_c")) & (a["at"] < F.col("_end")) & (a["at"] >= F.col("_end") - F.col("_n"))
-    )))
-    found = {(r["_c"], r["at"]): r["_v"] for r in hits.select("_c", "_v", F.explode("_hits.at").alias("at")).collect()}
-
-    def quantile(i, p):
-        if i not in sizes:
+    x = {c: F.col(c).cast("double") for c in columns}
+    finite_x = {c: finite(c) for c in columns}
+    inf = F.lit(float("inf"))
+    first = df.agg(*[f.alias(f"{name}_{i}") for i, c in enumerate(columns) for name, f in (
+        ("n", F.count(finite_x[c])), ("low", F.min(finite_x[c])), ("high", F.max(finite_x[c])), ("below", F.count_if(x[c] == -inf)),
+        ("above", F.count_if(x[c] == inf)), ("nan", F.count_if(F.isnan(x[c]))))]).first()
+    found, open_cells = {}, {}
+    sizes = [sum(first[f"{name}_{i}"] for name in ("below", "n", "above", "nan")) for i in range(len(columns))]
+
+    def place(column: int, wanted: list[int], start: int, held: list[tuple[float, float, int]]) -> None:
+        """Find each wanted position among cells that follow one another from position ``start``."""
+        for low, high, n in held:
+            here = [at for at in wanted if start <= at < start + n]
+            if low == high or low != low:
+                found.update({(column, at): low for at in here})
+            elif here:
+                open_cells[column, low, high] = (here, start)
+            start += n
+
+    for i, n in enumerate(sizes):
+        wanted = sorted({at for p in probs for at in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}) if n else []
+        ends = float("inf"), float("nan")
+        place(i, wanted, 0, [(-ends[0], -ends[0], first[f"below_{i}"]), (first[f"low_{i}"], first[f"high_{i}"], first[f"n_{i}"]),
+                             (ends[0], ends[0], first[f"above_{i}"]), (ends[1], ends[1], first[f"nan_{i}"])])
+    while open_cells:
+        ranges, open_cells = list(open_cells.items()), {}
+        cut = _histogram(df, columns, [key for key, _ in ranges], cells)
+        for at, ((column, _, _), (wanted, start)) in enumerate(ranges):
+            place(column, wanted, start, [(r.low, r.high, r.n) for r in sorted(cut, key=lambda r: r.cell) if r.range == at])
+
+    def quantile(i: int, p: float):
+        if not sizes[i]:
             return None
-        x = positions[i, p]
-        low, high = found[i, math.floor(x)], found[i, math.ceil(x)]
-        return low + (high - low) * (x - math.floor(x))
+        at = p * (sizes[i] - 1)
+        low, high = found[i, math.floor(at)], found[i, math.ceil(at)]
+        return low if low == high else low + (high - low) * (at - math.floor(at))
 
     return {c: [quantile(i, p) for p in probs] for i, c in enumerate(columns)}
 
@@ -75,8 +102,8 @@ def describe_numeric(catalog: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -
     """count, mean, sample deviation, min, interpolated quartiles and max per column.
 
     Moments come from one aggregation pass (partial aggregation on every
-    task); the quartiles from one distributed sort (``exact_quantiles``), so
-    no task ever holds a whole column.
+    task); the quartiles from ever finer histograms (``exact_quantiles``), so
+    nothing is sorted.
     """
     aggs = []
     for c in columns:

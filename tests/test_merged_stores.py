@@ -95,3 +95,10 @@ def test_store_jobs_can_run_again(spark, sf001, tmp_path, job):
     versions = [job(spark, sf001, f"{tmp_path}/store", f"{tmp_path}/bad") for _ in range(2)]
     first, again = (spark.read.parquet(versioned.version_path(f"{tmp_path}/store", v)) for v in versions)
     assert first.count() > 0 and first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+
+
+def test_quartiles_of_widely_spread_values(spark):
+    values = [1e-320, 5e-324, 0.0, 1.7e308, -1.7e308, float("inf"), float("inf"), float("-inf"), 3.5, 3.5, 3.5, 3.5000000000000004, float("nan")]
+    df = spark.createDataFrame([(v, None) for v in values] + [(None, None)], "a double, b double")
+    got = catalog.exact_quantiles(df, ["a", "b"], [i / 12 for i in range(12)], cells=8)
+    assert got == {"a": sorted(values[:-1]), "b": [None] * 12}
