@@ -10,6 +10,7 @@ from sonarch.operators import charts, ingest
 from sonarch.schemas import ARTIST_COLUMNS, ARTIST_STORE, LOOKUP_RESPONSES, PLAYLIST_DOCS, TRACK_COLUMNS, TRACK_STORE
 from sonarch.sources import versioned
 from sonarch.sources.documents import split_valid
+from sonarch.streaming.last_lists import with_list_before
 
 
 def _batch_ids(spark: SparkSession, root: str) -> list[int]:
@@ -32,8 +33,16 @@ def _read_batches(spark: SparkSession, root: str, schema: T.StructType, from_bat
 
 
 def _run(stream: DataFrame, fn, checkpoint: str) -> None:
+    """Hand every micro-batch to ``fn``, which may read it more than once."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        held = df.persist()
+        try:
+            fn(held, batch_id)
+        finally:
+            held.unpersist()
+
     query = (
-        stream.writeStream.foreachBatch(fn)
+        stream.writeStream.foreachBatch(batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -41,11 +50,12 @@ def _run(stream: DataFrame, fn, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _source(spark: SparkSession, path: str, schema: T.StructType, id_col: str, max_files: int | None) -> DataFrame:
+def _landings(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    """Everything that lands, repeated landings included."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path).dropDuplicates([id_col])
+    return reader.parquet(path)
 
 
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -75,7 +85,7 @@ def run_playlist_rows(spark: SparkSession, source: str, out_root: str, checkpoin
         _write_batch(ingest.playlist_rows(valid).select(*PLAYLIST_ROWS.fieldNames()), rows_root, batch_id)
         _write_batch(bad, bad_root, batch_id)
 
-    _run(_source(spark, source, PLAYLIST_DOCS, "snapshot_id", max_files), batch, checkpoint)
+    _run(_landings(spark, source, PLAYLIST_DOCS, max_files).dropDuplicates(["snapshot_id"]), batch, checkpoint)
 
 
 def read_playlist_rows(spark: SparkSession, out_root: str) -> DataFrame:
@@ -93,14 +103,6 @@ CHART = T.StructType(
         T.StructField("status", T.StringType()),
     ]
 )
-LISTS = T.StructType(
-    [
-        T.StructField("playlist_id", T.StringType()),
-        T.StructField("snapshot_id", T.LongType()),
-        T.StructField("track_id", T.StringType()),
-        T.StructField("track_rank", T.IntegerType()),
-    ]
-)
 # Store rows carry the position of the fetch that wrote them, so that a late,
 # older landing never replaces a newer row.  Rows of the original store have
 # null positions and lose to any landed row.
@@ -181,71 +183,56 @@ def run_chart_refresh(
     checkpoint: str,
     max_files: int | None = None,
 ) -> None:
-    """Diff every landed snapshot against the chart stored before it and store the result.
-
-    Below ``out_root`` live ``chart`` (the stored chart rows per playlist)
-    and ``lists`` (the last snapshot's ranked list per playlist, the old list
-    of the next diff), both versioned: batch n writes version n + 1 from
-    version n and its own documents.  ``tracks`` is the tracks store as
-    landed plus one delta of upserted snapshot tracks per batch.
+    """Diff every landed snapshot against the chart before it, store the result, and upsert the snapshots' tracks.
+
+    Two queries read the landings, each with its own progress below
+    ``checkpoint``.  One keeps the last list of each playlist as keyed state and
+    writes the charts that a batch brings to ``chart/deltas``.  The other writes
+    the batch's tracks as deltas of the tracks store, and unparseable documents
+    to ``quarantine``.  Neither remembers which documents have landed: a snapshot
+    that is no newer than its playlist's last one changes no chart, and an
+    upsert can be repeated.
     """
-    chart_root, lists_root, tracks_root = f"{out_root}/chart", f"{out_root}/lists", f"{out_root}/tracks"
     stored_items = charts.stored_chart_items(chart_store)
-    if versioned.latest_version(spark, chart_root) is None:
-        initial = stored_items.select(
-            "playlist_id", F.lit(None).cast("bigint").alias("snapshot_id"), "track_id", "track_rank", "status"
-        )
-        versioned.write_version(initial, chart_root, 0)
-        versioned.write_version(spark.createDataFrame([], LISTS), lists_root, 0)
-    _ensure_base(spark, tracks_root, track_store, TRACK_VERSION)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        base_chart = versioned.read_latest(spark, chart_root, CHART, before=version)
-        base_lists = versioned.read_latest(spark, lists_root, LISTS, before=version)
+    if versioned.latest_version(spark, f"{out_root}/chart/base") is None:
+        initial = stored_items.withColumn("snapshot_id", F.lit(None).cast("bigint"))
+        versioned.write_version(initial.select(*CHART.fieldNames()), f"{out_root}/chart/base", 0)
+    _ensure_base(spark, f"{out_root}/tracks", track_store, TRACK_VERSION)
+
+    def refresh(pairs: DataFrame, batch_id: int) -> None:
+        lists = pairs.select("playlist_id", "snapshot_id", F.inline(F.arrays_zip("track_ids", "ranks"))).withColumnRenamed("ranks", "track_rank")
+        before = pairs.select("playlist_id", "snapshot_id", F.inline(F.arrays_zip("old_track_ids", "old_ranks")))
+        # a playlist's very first snapshot is compared with the stored chart
+        stored = stored_items.filter(F.col("track_rank").isNotNull()).join(pairs.filter("first").select("playlist_id", "snapshot_id"), "playlist_id")
+        olds = before.toDF("playlist_id", "snapshot_id", "track_id", "old_rank").unionByName(
+            stored.select("playlist_id", "snapshot_id", "track_id", F.col("track_rank").alias("old_rank")))
+        diffs = charts.diff(pairs, lists.withColumnRenamed("track_ids", "track_id"), olds, "rank").drop("playlist_id")
+        last = pairs.groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id"))
+        # an empty chart is a single row without a status
+        _write_batch(last.join(diffs, "snapshot_id", "left").select(*CHART.fieldNames()), f"{out_root}/chart/deltas", batch_id)
+
+    def upsert(df: DataFrame, batch_id: int) -> None:
         valid, bad = split_valid(df)
-        _write_batch(bad, f"{out_root}/quarantine", batch_id)
-        valid = valid.persist()
-        snaps = charts.with_previous(charts.valid_snapshots(valid))
-        lists = charts.snapshot_lists(valid)
-        # Old list of a playlist's first snapshot in this batch: the list stored by
-        # earlier batches, or else the stored chart's ranked items.
-        firsts = snaps.filter(F.col("prev_snapshot_id").isNull()).select("playlist_id", "snapshot_id")
-        # A playlist whose last snapshot was empty has a single row without a track.
-        prior = base_lists.filter(F.col("track_id").isNotNull()).select("playlist_id", "track_id", F.col("track_rank").alias("old_rank"))
-        with_prior = base_lists.select("playlist_id").distinct()
-        from_store = stored_items.filter(F.col("track_rank").isNotNull()).join(with_prior, "playlist_id", "left_anti").select(
-            "playlist_id", "track_id", F.col("track_rank").alias("old_rank")
-        )
-        first_olds = prior.unionByName(from_store).join(firsts, "playlist_id")
-        prev = snaps.filter(F.col("prev_snapshot_id").isNotNull()).select("snapshot_id", "prev_snapshot_id")
-        inner_olds = lists.select(
-            "playlist_id", F.col("snapshot_id").alias("prev_snapshot_id"), "track_id", F.col("track_rank").alias("old_rank")
-        ).join(prev, "prev_snapshot_id").drop("prev_snapshot_id")
-        olds = inner_olds.unionByName(first_olds.select("playlist_id", "snapshot_id", "track_id", "old_rank"))
-        diffs = charts.diff(snaps, lists, olds, "rank")
-        last = snaps.groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id"))
-        touched = last.select("playlist_id")
-        new_chart = base_chart.join(touched, "playlist_id", "left_anti").unionByName(
-            diffs.join(last.select("snapshot_id"), "snapshot_id").select(*CHART.fieldNames())
-        )
-        last_lists = last.join(lists.drop("playlist_id"), "snapshot_id", "left")
-        new_lists = base_lists.join(touched, "playlist_id", "left_anti").unionByName(last_lists.select(*LISTS.fieldNames()))
         rows = ingest.playlist_rows(valid).filter(F.col("track_id").isNotNull())
         incoming = rows.select(
             *TRACK_COLUMNS, F.col("fetched_at").alias("updated_at"), F.col("fetched_at").alias("_stamp"),
             F.col("snapshot_id").alias("_seq"), F.col("track_rank").alias("_pos"),
         )
-        versioned.write_version(new_chart, chart_root, version)
-        versioned.write_version(new_lists, lists_root, version)
-        _write_batch(_latest_only(incoming, "track_id", TRACK_COLUMNS), f"{tracks_root}/deltas", batch_id)
-        valid.unpersist()
+        _write_batch(_latest_only(incoming, "track_id", TRACK_COLUMNS), f"{out_root}/tracks/deltas", batch_id)
+        _write_batch(bad.dropDuplicates(["snapshot_id"]), f"{out_root}/quarantine", batch_id)
 
-    _run(_source(spark, source, PLAYLIST_DOCS, "snapshot_id", max_files), batch, checkpoint)
+    landings = _landings(spark, source, PLAYLIST_DOCS, max_files)
+    _run(with_list_before(landings), refresh, f"{checkpoint}/charts")
+    _run(landings, upsert, f"{checkpoint}/tracks")
 
 
 def read_chart(spark: SparkSession, out_root: str) -> DataFrame:
-    return versioned.read_latest(spark, f"{out_root}/chart", CHART)
+    """The chart of each playlist's latest snapshot; playlists without one keep their stored chart."""
+    deltas = _read_batches(spark, f"{out_root}/chart/deltas", CHART)
+    last = deltas.groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id"))
+    kept = versioned.read_latest(spark, f"{out_root}/chart/base", CHART).join(last, "playlist_id", "left_anti")
+    latest = deltas.join(last, ["playlist_id", "snapshot_id"], "left_semi").filter(F.col("status").isNotNull())
+    return latest.select(*CHART.fieldNames()).unionByName(kept)
 
 
 def read_refreshed_tracks(spark: SparkSession, out_root: str) -> DataFrame:
@@ -264,7 +251,7 @@ def _run_lookup_upsert(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         _, bad = split_valid(df)
-        _write_batch(bad, f"{out_root}/quarantine", batch_id)
+        _write_batch(bad.dropDuplicates(["response_id"]), f"{out_root}/quarantine", batch_id)
         rows = rows_fn(df).filter(F.col(key).isNotNull())
         incoming = rows.select(
             *columns, F.col("fetched_at").alias("updated_at"), F.col("fetched_at").alias("_stamp"),
@@ -272,7 +259,8 @@ def _run_lookup_upsert(
         )
         _write_batch(_latest_only(incoming, key, columns).select(*version_schema.fieldNames()), f"{store_root}/deltas", batch_id)
 
-    _run(_source(spark, source, LOOKUP_RESPONSES, "response_id", max_files), batch, checkpoint)
+    # an upsert can be repeated, so repeated landings need no memory of their own
+    _run(_landings(spark, source, LOOKUP_RESPONSES, max_files), batch, checkpoint)
 
 
 def run_track_lookup_upsert(spark, source, track_store, out_root, checkpoint, max_files=None) -> None:

@@ -1,15 +1,17 @@
 """Streaming jobs equal their batch results, also across a restart with more landed files."""
 
 import os
+from datetime import datetime
 
 import compare
 from pyspark.sql import functions as F
 
 from sonarch.operators import charts
 from sonarch.plans import sql_statement
-from sonarch.schemas import TRACK_STORE
+from sonarch.schemas import PLAYLIST_DOCS, TRACK_STORE
 from sonarch.sources.tables import read_artist_store, read_chart_store, read_lookups, read_playlist_docs, read_track_store
 from sonarch.streaming import jobs
+from sonarch.streaming.last_lists import with_list_before
 
 
 def _land(df, folder, key, parts):
@@ -109,3 +111,24 @@ def test_diff_of_stream_equals_batch_diff(spark, sf001):
     docs, store = read_playlist_docs(spark, sf001), read_chart_store(spark, sf001)
     a = charts.latest_charts(docs, store)
     compare.assert_same(a, compare.duck(sf001), sql_statement("latest_charts"))
+
+
+def test_state_of_the_chart_refresh_is_one_list_per_playlist(spark, tmp_dir):
+    chart = lambda *ids: '{"tracks": {"items": [%s]}}' % ", ".join('{"track": %s}' % ('{"id": "%s"}' % i if i else "null") for i in ids)
+    days = [datetime(2024, 1, d) for d in range(1, 10)]
+    landings = [
+        [(1, "p", days[0], chart("a", "b")), (2, "p", days[1], chart("b", None, "c")), (3, "q", days[2], chart())],
+        [(2, "p", days[1], chart("b", None, "c")), (5, "p", days[4], "{"), (4, "p", days[3], chart("c", "d"))],
+        [(1, "p", days[0], chart("a", "b"))],  # an old snapshot lands again
+    ]
+    pairs = []
+    for part, rows in enumerate(landings):
+        spark.createDataFrame(rows, PLAYLIST_DOCS).coalesce(1).write.mode("append").parquet(os.path.join(tmp_dir, "in"))
+        stream = with_list_before(spark.readStream.schema(PLAYLIST_DOCS).parquet(os.path.join(tmp_dir, "in")))
+        query = stream.writeStream.foreachBatch(lambda df, _: pairs.extend(map(tuple, df.collect()))).option(
+            "checkpointLocation", os.path.join(tmp_dir, "ck")).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert sorted(pairs) == [
+        ("p", 1, ["a", "b"], [1, 2], True, [], []), ("p", 2, ["b", "c"], [1, 3], False, ["a", "b"], [1, 2]),
+        ("p", 4, ["c", "d"], [1, 2], False, ["b", "c"], [1, 3]), ("q", 3, [], [], True, [], [])]
