@@ -66,3 +66,10 @@ def test_silhouette_over_many_blocks_equals_brute_force(spark, small_blocks):
         values.append((b - a) / max(a, b))
     got = search.silhouette(_vectors(spark, rows)).first()
     assert got.n_rows == len(rows) and got.silhouette == pytest.approx(np.mean(values), abs=1e-9)
+
+
+@pytest.mark.parametrize("job", [search.knn_l2_all])
+def test_blocks_are_not_shuffled_once_per_query_block(spark, job):
+    plan = job(_vectors(spark, _made_up_rows()), 3)._jdf.queryExecution().executedPlan().toString()
+    # blocks meet after the last shuffle, not before it
+    assert "CartesianProduct" in plan.split("Exchange")[0]
