@@ -68,7 +68,7 @@ def test_silhouette_over_many_blocks_equals_brute_force(spark, small_blocks):
     assert got.n_rows == len(rows) and got.silhouette == pytest.approx(np.mean(values), abs=1e-9)
 
 
-@pytest.mark.parametrize("job", [search.knn_l2_all])
+@pytest.mark.parametrize("job", [search.knn_l2_in_cluster, search.knn_l2_all])
 def test_blocks_are_not_shuffled_once_per_query_block(spark, job):
     plan = job(_vectors(spark, _made_up_rows()), 3)._jdf.queryExecution().executedPlan().toString()
     # blocks meet after the last shuffle, not before it
