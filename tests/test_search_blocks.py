@@ -68,7 +68,21 @@ def test_silhouette_over_many_blocks_equals_brute_force(spark, small_blocks):
     assert got.n_rows == len(rows) and got.silhouette == pytest.approx(np.mean(values), abs=1e-9)
 
 
-@pytest.mark.parametrize("job", [search.knn_l2_in_cluster, search.knn_l2_all])
+def test_most_similar_over_many_blocks_equal_brute_force(spark, small_blocks):
+    rows = _made_up_rows() + [(5000, 0, [0.0] * 7), (5001, 1, [0.0] * 7), (5002, 2, [1.0] * 7)]
+    got = {(r.query_id, r["rank"]): r.neighbor_id for r in search.cosine_top_in_cluster(_vectors(spark, rows), 4).collect()}
+    assert len(got) == 4 * (len(rows) - 1)  # one is alone in its cluster
+
+    def cosine(v, w):
+        norms = np.linalg.norm(v) * np.linalg.norm(w)
+        return round(float(np.dot(v, w) / norms), 6) if norms else 0.0
+
+    for i, c, v in rows[:-1]:
+        order = sorted((-cosine(v, w), j) for j, d, w in rows if d == c and j != i)
+        assert [got[i, r + 1] for r in range(4)] == [j for _, j in order[:4]]
+
+
+@pytest.mark.parametrize("job", [search.cosine_top_in_cluster, search.knn_l2_in_cluster, search.knn_l2_all])
 def test_blocks_are_not_shuffled_once_per_query_block(spark, job):
     plan = job(_vectors(spark, _made_up_rows()), 3)._jdf.queryExecution().executedPlan().toString()
     # blocks meet after the last shuffle, not before it
