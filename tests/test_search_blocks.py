@@ -87,3 +87,17 @@ def test_blocks_are_not_shuffled_once_per_query_block(spark, job):
     plan = job(_vectors(spark, _made_up_rows()), 3)._jdf.queryExecution().executedPlan().toString()
     # blocks meet after the last shuffle, not before it
     assert "CartesianProduct" in plan.split("Exchange")[0]
+
+
+def test_pairs_over_many_blocks_equal_brute_force(spark):
+    rows = _made_up_rows()
+    pairs = search.cluster_pairs(_vectors(spark, rows), block=16)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan.split("Exchange")[0]  # vectors are paired after the last shuffle
+    got = {(r.id, r.other_id): (r.cluster_id, r.cosine_similarity) for r in pairs.collect()}
+    assert len(got) == sum(c == d for _, c, _ in rows for _, d, _ in rows)
+    for i, c, v in rows[:20]:
+        for j, d, w in rows:
+            if c == d:
+                norms = np.linalg.norm(v) * np.linalg.norm(w)
+                assert got[i, j] == (c, pytest.approx(np.dot(v, w) / norms if norms else 0.0))
