@@ -101,3 +101,8 @@ def test_pairs_over_many_blocks_equal_brute_force(spark):
             if c == d:
                 norms = np.linalg.norm(v) * np.linalg.norm(w)
                 assert got[i, j] == (c, pytest.approx(np.dot(v, w) / norms if norms else 0.0))
+
+
+def test_silhouette_blocks_are_not_copied_for_each_other(spark):
+    plan = search.silhouette(_vectors(spark, _made_up_rows()))._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan.split("CartesianProduct")[1]
