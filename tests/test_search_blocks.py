@@ -89,6 +89,11 @@ def test_blocks_are_not_shuffled_once_per_query_block(spark, job):
     assert "CartesianProduct" in plan.split("Exchange")[0]
 
 
+def test_silhouette_blocks_are_not_copied_for_each_other(spark):
+    plan = search.silhouette(_vectors(spark, _made_up_rows()))._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan.split("CartesianProduct")[1]
+
+
 def test_pairs_over_many_blocks_equal_brute_force(spark):
     rows = _made_up_rows()
     pairs = search.cluster_pairs(_vectors(spark, rows), block=16)
@@ -103,6 +108,12 @@ def test_pairs_over_many_blocks_equal_brute_force(spark):
                 assert got[i, j] == (c, pytest.approx(np.dot(v, w) / norms if norms else 0.0))
 
 
-def test_silhouette_blocks_are_not_copied_for_each_other(spark):
-    plan = search.silhouette(_vectors(spark, _made_up_rows()))._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" in plan and "Exchange" not in plan.split("CartesianProduct")[1]
+def test_neighbours_that_bring_their_popularity_are_ranked_without_a_shuffle(spark, small_blocks):
+    valid = _vectors(spark, _made_up_rows())
+    popularity = valid.select("track_id", F.when(F.col("vec_id") % 4 > 0, F.col("vec_id") % 11 / 10).alias("popularity_scaled"))
+    rated = valid.join(popularity, "track_id")
+    for descending in (True, False):
+        ranked = search.popularity_rerank(search.knn_l2_all(rated, 20, along="popularity_scaled"), descending=descending)
+        assert "Exchange" not in ranked._jdf.queryExecution().executedPlan().toString().split("CartesianProduct")[0]
+        looked_up = search.popularity_rerank(search.knn_l2_all(valid, 20), popularity, valid, descending=descending)
+        assert ranked.count() == 20 * 150 and sorted(map(str, ranked.collect())) == sorted(map(str, looked_up.collect()))
