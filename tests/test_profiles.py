@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sonarch.operators.fitted import FittedEmbedding, embed_tracks
 from sonarch.operators.profiles import most_similar, similar_artists
+from sonarch.operators.vectors import vector_table
 from sonarch.plans import model_jobs as mj
 from sonarch.plans.catalog_jobs import numbered_lines
 from sonarch.schemas import AUDIO_FEATURES
@@ -49,3 +51,11 @@ def test_new_tracks_have_features_and_a_year_but_no_vector(spark, sf0001):
     for r in rows:
         assert np.isfinite(r.embedding).all() and len(r.embedding) == 7
         assert r.cluster == centres[int(np.argmin([np.sum((np.array(r.embedding) - c.centroid) ** 2) for c in centres]))].cluster
+
+
+def test_artists_meet_in_near_blocks(spark):
+    tracks = spark.createDataFrame([(f"t{i}", f"a{i % 9}") for i in range(40)], "track_id string, artist_id string")
+    rows = [(i, f"t{i}", 0, [float((i * p) % 13 - 6) for p in range(1, 8)]) for i in range(40)]
+    valid = vector_table(spark.createDataFrame(rows, "vec_id bigint, track_id string, cluster int, embedding array<float>"))
+    found = similar_artists(tracks, tracks.select("artist_id", F.lit("x").alias("artist_name")).distinct(), valid, 3)
+    assert found.count() == 27 and "CartesianProduct" in found._jdf.queryExecution().executedPlan().toString()
