@@ -12,8 +12,8 @@ from sonarch.session import checkpointed
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 
 
-# A bucket is one task's sort.
-ROWS_PER_BUCKET = 1_000_000
+# Buckets are dealt to tasks by hash, so there must be many small ones for all tasks to get about as much.
+ROWS_PER_BUCKET = 50_000
 
 
 def with_ordinal(df: DataFrame, order_cols: list[str], out_col: str = "ordinal", start: int = 0) -> DataFrame:
