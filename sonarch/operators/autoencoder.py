@@ -1,8 +1,8 @@
 """Dense autoencoders trained data-parallel on Spark.
 
 The network is tiny (a few hundred weights), so weights travel as one
-``array<double>``.  Training runs in epochs: rows are dealt to a fixed number of
-shards by a hash of their id, each shard is streamed once in mini-batches for
+``array<double>``.  Training runs in epochs: rows are dealt to shards of bounded
+size by a hash of their id, each shard is streamed once in mini-batches for
 Adam from the broadcast weights and moments, and Spark averages the results by
 row count.  Encoding and loss evaluation are
 ``mapInPandas`` passes with the final weights.
@@ -197,10 +197,12 @@ def train(
     cfg: AdamConfig | None = None,
     seed: int = 0,
     shards: int = 8,
+    shard_rows: int = 500_000,
 ):
     """Train one network per block on the same rows; returns (weights per block, loss rows).
 
-    Rows are dealt to ``shards`` partitions at every table size.  Each epoch all
+    Rows are dealt to ``shards`` partitions, or to more where these would hold over
+    ``shard_rows`` rows each, so that no task's work grows with the table.  Each epoch all
     shards go on from the same weights and optimiser state, and their results are
     averaged by row count.  Loss rows are ``(epoch, block, loss)``, the
     row-weighted mean training loss of the epoch.
@@ -210,6 +212,7 @@ def train(
     cols = [c for b in blocks for c in b.columns]
     order = F.xxhash64(id_col, F.lit(seed))
     data = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols])
+    shards = max(shards, -(-df.count() // shard_rows))
     data = data.repartition(shards, id_col).sortWithinPartitions(order, id_col).persist()
     states = {}
     for i, b in enumerate(blocks):

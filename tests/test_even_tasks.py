@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from sonarch.operators import autoencoder as ae
 from sonarch.operators.ordering import with_ordinal
 
 
@@ -15,3 +16,13 @@ def test_numbered_rows_are_spread_evenly(spark):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert sum(t.rows for t in tasks) == 1_200_000 and not any(t.off for t in tasks)
     assert max(t.rows for t in tasks) <= 1_200_000 * 0.4
+
+
+def test_training_shards_stay_small(spark, monkeypatch):
+    seen, average = [], ae._average
+    monkeypatch.setattr(ae, "_average", lambda results: seen.append([r.n_rows for r in results.collect()]) or average(results))
+    rows = spark.range(2000).select("id", (F.col("id") % 10 / 10).alias("x"))
+    _, history = ae.train(rows, "id", [ae.Block("b", ["x"], ae.small_autoencoder_net(1, 2, 1))], epochs=2, shards=2, shard_rows=100)
+    assert len(history) == 2
+    for shards in seen:
+        assert sum(shards) == 2000 and max(shards) < 300
