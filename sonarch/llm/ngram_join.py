@@ -6,7 +6,8 @@ The global order of all n-grams (their hash order) is cut into fragments.
    another text too; summed over the fragments, this is the most that the text
    can have in common with any other.  Texts with too little drop out.
 2. Of the others, the rarest n-grams of each text are enough to find every
-   possible partner.  Texts that share one of them end up in the same cell.
+   possible partner.  Texts that share one of them end up in the same cell;
+   large cells are split where counts per fragment rule out a link.
 3. Inside a cell, or each pair of blocks of a large cell, the overlaps of all
    pairs are counted fragment by fragment and summed, and only a spanning
    forest of the links leaves the task.
@@ -35,6 +36,7 @@ from sonarch.session import work_dir
 
 _SLOTS = 1 << 24
 _BUCKET = 1 << 15
+_BINS = 256
 
 
 def ngram_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -166,17 +168,80 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return picked.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
-def _cells(sets: DataFrame, percent: int) -> DataFrame:
-    """node and cell of every text that shares one of its rarest n-grams with another."""
+def _sketches(sets: DataFrame) -> DataFrame:
+    """node, number of n-grams, and how many of them lie in each of ``_BINS`` equal fragments of their order."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            grams = [s.values.to_numpy().view(np.uint64) for s in b.column(1)]
+            bins = [np.minimum(np.bincount((g >> np.uint64(56)).astype(np.int64), minlength=_BINS), 255).astype(np.uint8).tobytes() for g in grams]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([len(g) for g in grams], pa.int64()), pa.array(bins, pa.binary())], ["node", "n", "sketch"])
+
+    return sets.select("node", "grams").mapInArrow(count, "node long, n long, sketch binary")
+
+
+def near_edges(size: np.ndarray, sketch: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """A spanning forest over all pairs of sets that can link, as far as their sketches tell.
+
+    Sets differ in at least as many n-grams as their sketches do, and linked ones in
+    at most (100 - percent) / (100 + percent) of the sum of their sizes.
+    """
+    sketch, left, edges = sketch.astype(np.int16), np.arange(len(size)), []
+    while len(left) > 1:
+        root, left = int(left[0]), left[1:]
+        front = [root]
+        while front and len(left):
+            v = front.pop()
+            apart = np.abs(sketch[left] - sketch[v]).sum(1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (size[left] + size[v])
+            found, left = left[near].tolist(), left[~near]
+            front += found
+            edges += [(root, w) for w in found]
+    return edges
+
+
+def _near_pairs(rare: DataFrame, sets: DataFrame, percent: int, block: int) -> DataFrame:
+    """Edges a, b among the texts of each n-gram that can link; an n-gram of over ``block`` texts joins them all."""
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for texts in b.column(0):
+                node, size = (texts.values.field(c).to_numpy() for c in ("node", "n"))
+                sketch = np.frombuffer(b"".join(texts.values.field("sketch").to_pylist()), np.uint8).reshape(len(node), _BINS)
+                edges = np.array(near_edges(size, sketch, percent), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(node[edges[:, 0]]), pa.array(node[edges[:, 1]])], ["a", "b"])
+
+    held = rare.groupBy("gram").agg(F.count("*").alias("df"), F.min("node").alias("head")).where("df > 1")
+    joined = rare.join(held.where(F.col("df") > block), "gram").select(F.col("node").alias("a"), F.col("head").alias("b"))
+    few = rare.join(held.where(F.col("df") <= block), "gram", "left_semi")
+    # many n-grams have the same texts, which are compared once
+    groups = few.groupBy("gram").agg(F.sort_array(F.collect_list("node")).alias("nodes")).groupBy("nodes").agg(F.min("gram").alias("gram"))
+    members = groups.select("gram", F.explode("nodes").alias("node")).join(_sketches(sets), "node")
+    texts = members.groupBy("gram").agg(F.collect_list(F.struct("node", "n", "sketch")).alias("texts")).select("texts")
+    return texts.mapInArrow(connect, "a long, b long").unionByName(joined)
+
+
+def _cells(sets: DataFrame, percent: int, block: int, block_grams: int) -> DataFrame:
+    """node and cell of every text that shares one of its rarest n-grams with another.
+
+    In a large collection, n-grams that unrelated texts share by chance chain most
+    cells into one.  Cells too large for a block are therefore formed anew from those
+    pairs only whose sketches allow a link.
+    """
     grams = sets.select("node", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
     often = grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
     # a partner has at least percent % of the n-grams, so one of the rarest n - ceil(percent %) + 1 is shared
     alone = F.col("n") - F.size("order")
     reach = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
     rare = (grams.join(often, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("order"))
-            .where(reach > 0).select("node", F.explode(F.slice("order", F.lit(1), reach.cast("int"))).alias("g")).select("node", "g.gram"))
+            .where(reach > 0).select("node", F.explode(F.slice("order", F.lit(1), reach.cast("int"))).alias("g")).select("node", "g.gram").checkpoint())
     heads = rare.groupBy("gram").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last")
-    return connected_components(rare.join(heads, "gram").select(F.col("node").alias("a"), F.col("head").alias("b")))
+    cells = connected_components(rare.join(heads, "gram").select(F.col("node").alias("a"), F.col("head").alias("b")))
+    sized = cells.join(sets.select("node", F.size("grams").alias("n")), "node").groupBy("component").agg(F.count("*").alias("texts"), F.sum("n").alias("grams"))
+    large = sized.where((F.col("texts") > block) | (F.col("grams") > block_grams)).select("component").checkpoint()
+    if large.isEmpty():
+        return cells
+    mixed = cells.join(large, "component").select("node")
+    anew = connected_components(_near_pairs(rare.join(mixed, "node"), sets.join(mixed, "node"), percent, block))
+    return cells.join(large, "component", "left_anti").unionByName(anew)
 
 
 def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
@@ -225,7 +290,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, fragment_g
     possible = (classes.join(common, F.col("node").bitwiseAND(F.lit(0xFFFFFFFF)) == F.col("ref"))
                 .where(F.col("in_common") * 100 >= F.col("n") * percent).select("node").checkpoint())
     sets = _sets_of(docs, possible, size).checkpoint()
-    cells = _cells(sets, percent).join(sets, "node")
+    cells = _cells(sets, percent, block, block_grams).join(sets, "node")
     shape = cells.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / block), F.ceil(F.sum(F.size("grams")) / block_grams)).cast("int").alias("blocks"))
     # block x of a cell meets every other block y once, in the task of (smaller, larger)
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")

@@ -8,7 +8,7 @@ import pytest
 
 from sonarch.llm.collection_bwt import repeated_prefixes
 from sonarch.llm.exact_dedup import dedup_exact, merge_runs
-from sonarch.llm.ngram_join import link_sets, similar_groups
+from sonarch.llm.ngram_join import _cells, link_sets, similar_groups
 from sonarch.llm.suffix_dedup import remove_repeats
 
 SCHEMA = "doc_id long, text string, n long, key string, digest string"  # the last three clash with names used inside
@@ -116,3 +116,16 @@ def test_removed_passages_equal_brute_force(spark, texts, most):
         assert (rows[k].n_bytes, rows[k].n_removed, rows[k].n_spans) == (len(t), sum(gone), len(re.findall(b"\x01+", bytes(gone))))
         assert rows[k].kept_sha256 == hashlib.sha256(kept).hexdigest()
     assert remove_repeats(_table(spark, [])).count() == 0
+
+
+def test_chance_n_grams_do_not_chain_large_cells(spark):
+    """Twenty groups of near copies, each with one n-gram in common with the next, are not compared with each other."""
+    rng = random.Random(4)
+    gram = lambda: rng.randrange(-(1 << 63), 1 << 63)
+    bases, chance = [[gram() for _ in range(60)] for _ in range(20)], [gram() for _ in range(21)]
+    rows = [(10 * k + m, [*base[:m], gram(), *base[m + 1:], *(chance[k : k + 2] if m == 0 else [])]) for k, base in enumerate(bases) for m in range(3)]
+    sets = spark.createDataFrame(rows, "node long, grams array<long>")
+    assert {r.component for r in _cells(sets, 80, 1024, 10**6).collect()} == {0}  # few enough to be compared at once
+    for block, block_grams in ((8, 10**6), (1024, 1000)):
+        found = {r.node: r.component for r in _cells(sets, 80, block, block_grams).collect()}
+        assert found == {node: node // 10 * 10 for node, _ in rows}
