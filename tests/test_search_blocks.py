@@ -48,6 +48,20 @@ def test_far_blocks_are_left_out(spark):
         assert [got[q, r + 1] for r in range(10)] == np.argsort(((x - x[q]) ** 2).sum(1))[:10].tolist()
 
 
+def test_long_blocks_beside_each_other_do_not_meet(spark):
+    rows = [(i, 0, [float(i // 2), 5.0 * (i % 2), 0.0, 0.0, 0.0, 0.0, 0.0]) for i in range(1024)]
+    met = near_block_rows(prepare_items(_vectors(spark, rows)), 3, 64).select("queries.ids", "items.ids").toDF("asked", "offered").collect()
+    assert {i for r in met for i in r.asked} == set(range(1024))
+    inner = [r for r in met if len({i % 2 for i in r.asked}) == len({i % 2 for i in r.offered}) == 1]
+    assert inner and all(r.asked[0] % 2 == r.offered[0] % 2 for r in inner)
+
+
+def test_tasks_hold_their_own_blocks_and_not_all_stored_ones(spark):
+    plan = search.knn_l2_in_cluster(_vectors(spark, _made_up_rows()), 3)._jdf.queryExecution().executedPlan().toString()
+    all_stored = next(line for line in plan.splitlines() if "Coalesce 1" in line)
+    assert ":" in all_stored.split("Coalesce")[0]  # on the left of the join, whose right side is held
+
+
 def test_vectors_far_away_are_ranked(spark):
     rows = [(1, 0, [0.0] * 7), (2, 0, [1e7] * 7), (3, 0, [-1e7] * 7), (4, 1, [3e38] * 7)]
     got = search.knn_l2_all(_vectors(spark, rows), 200).orderBy("query_id", "rank").collect()
