@@ -189,6 +189,15 @@ def _average(results: DataFrame):
     return weights, {r.block: float(r.loss) for r in loss_rows}
 
 
+def training_rows(df: DataFrame, id_col: str, columns: list[str], shards: int, shard_rows: int, seed: int) -> DataFrame:
+    """Rows dealt to ``shards`` partitions, or to more where these would hold over ``shard_rows`` each, in a seeded order.
+
+    Columns keep their types: Spark packs 0/1 indicators tightly as integers, but not as doubles.
+    """
+    shards = max(shards, -(-df.count() // shard_rows))
+    return df.select(id_col, *columns).repartition(shards, id_col).sortWithinPartitions(F.xxhash64(id_col, F.lit(seed)), id_col)
+
+
 def train(
     df: DataFrame,
     id_col: str,
@@ -210,10 +219,7 @@ def train(
     cfg = cfg or AdamConfig()
     spark = df.sparkSession
     cols = [c for b in blocks for c in b.columns]
-    order = F.xxhash64(id_col, F.lit(seed))
-    data = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols])
-    shards = max(shards, -(-df.count() // shard_rows))
-    data = data.repartition(shards, id_col).sortWithinPartitions(order, id_col).persist()
+    data = training_rows(df, id_col, cols, shards, shard_rows, seed).persist()
     states = {}
     for i, b in enumerate(blocks):
         start = b.net.init(seed + i)

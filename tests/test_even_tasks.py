@@ -26,3 +26,10 @@ def test_training_shards_stay_small(spark, monkeypatch):
     assert len(history) == 2
     for shards in seen:
         assert sum(shards) == 2000 and max(shards) < 300
+
+
+def test_indicators_stay_small_in_training_rows(spark):
+    rows = spark.range(50).select("id", (F.col("id") % 2).cast("int").alias("flag"), (F.col("id") / 50).alias("x"))
+    dealt = ae.training_rows(rows, "id", ["flag", "x"], 2, 10, 0)
+    assert dict(dealt.dtypes) == {"id": "bigint", "flag": "int", "x": "double"}
+    assert dealt.rdd.getNumPartitions() == 5 and dealt.count() == 50
